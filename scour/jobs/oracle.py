@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the raw tables
+registered as views under their names. Tests compare the jobs with it."""
+
+REFERENCE_SQL: dict[str, str] = {}
