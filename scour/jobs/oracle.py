@@ -1,4 +1,319 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the raw tables
-registered as views under their names. Tests compare the jobs with it."""
+"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state directly.
 
-REFERENCE_SQL: dict[str, str] = {}
+Each statement runs over the raw tables registered as views under their names. Text
+that compares ignoring case and accents is folded with ``lower(strip_accents(x))``;
+rounded means use exact integer arithmetic (sum and count), so that half-way cases
+round the same way as the Spark jobs do.
+"""
+
+from __future__ import annotations
+
+
+def _fold(x: str) -> str:
+    return f"lower(strip_accents({x}))"
+
+
+def _rmean(x: str, places: int, mode: str = "half_up", scale: int = 0) -> str:
+    """SQL for the exact mean of ``x`` rounded to ``places`` (``x`` has ``scale`` decimals)."""
+    s = f"CAST(sum(CAST(({x}) * {10 ** scale} AS HUGEINT)) AS HUGEINT) * {10 ** max(places - scale, 0)}"
+    n = f"(count({x}) * {10 ** max(scale - places, 0)})"
+    q = f"(abs({s}) // {n})"
+    r = f"(abs({s}) % {n})"
+    if mode == "half_up":
+        up = f"(2 * {r} >= {n})"
+    else:
+        up = f"(2 * {r} > {n} OR (2 * {r} = {n} AND {q} % 2 = 1))"
+    return (
+        f"(CASE WHEN count({x}) = 0 THEN NULL ELSE "
+        f"CAST(sign({s}) * ({q} + CASE WHEN {up} THEN 1 ELSE 0 END) AS DOUBLE) / {10 ** places} END)"
+    )
+
+
+INCOME_CLEAN_CTE = f"""
+clean AS (
+  SELECT row_id, id, state_code,
+    CASE WHEN {_fold('state_name')} = 'georia' THEN 'Georgia'
+         WHEN {_fold('state_name')} = 'alabama' THEN 'Alabama' ELSE state_name END AS state_name,
+    state_ab, county, city,
+    CASE WHEN {_fold('county')} = 'autauga county' AND {_fold('city')} = 'vinemont' THEN 'Autaugaville'
+         ELSE place END AS place,
+    CASE WHEN {_fold('type')} = 'boroughs' THEN 'Borough' ELSE type END AS type,
+    "primary", zip_code, area_code, aland, awater, lat, lon
+  FROM (
+    SELECT * FROM household_income WHERE id IS NULL
+    UNION ALL
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT *, row_number() OVER (PARTITION BY id ORDER BY row_id) AS rn
+      FROM household_income WHERE id IS NOT NULL) WHERE rn = 1
+  )
+)"""
+
+INCOME_DETAIL_CTE = f"""{INCOME_CLEAN_CTE},
+detail AS (
+  SELECT c.*, s.state_name AS stats_state_name, s.mean, s.median, s.stdev, s.sum_w
+  FROM clean c JOIN income_statistics s ON c.id = s.id WHERE s.mean <> 0
+)"""
+
+LIFE_NUMBER = "CASE WHEN life_expectancy = '' THEN 0 ELSE TRY_CAST(life_expectancy AS DECIMAL(30,4)) END"
+
+LIFE_CLEAN_CTE = f"""
+keyed AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {_fold('country')}, year ORDER BY row_id) AS rn
+    FROM life_expectancy WHERE country IS NOT NULL AND year IS NOT NULL) WHERE rn = 1
+),
+donors AS (
+  SELECT {_fold('country')} AS fc,
+    bool_or({_fold('status')} = 'developing') AS has_developing,
+    bool_or({_fold('status')} = 'developed') AS has_developed
+  FROM keyed GROUP BY 1
+),
+tenths AS (
+  SELECT {_fold('country')} AS fc, year,
+    CAST(TRY_CAST(life_expectancy AS DECIMAL(30,1)) * 10 AS BIGINT) AS v10
+  FROM keyed
+),
+filled AS (
+  SELECT k.row_id, k.country, k.year,
+    CASE WHEN k.status = '' AND d.has_developing THEN 'Developing'
+         WHEN k.status = '' AND d.has_developed THEN 'Developed' ELSE k.status END AS status,
+    CASE WHEN k.life_expectancy = '' AND p.v10 IS NOT NULL AND x.v10 IS NOT NULL THEN
+      CAST(((p.v10 + x.v10) // 2 + CASE WHEN (p.v10 + x.v10) % 2 = 1 AND ((p.v10 + x.v10) // 2) % 2 = 1 THEN 1 ELSE 0 END) // 10 AS VARCHAR)
+      || '.' ||
+      CAST(((p.v10 + x.v10) // 2 + CASE WHEN (p.v10 + x.v10) % 2 = 1 AND ((p.v10 + x.v10) // 2) % 2 = 1 THEN 1 ELSE 0 END) % 10 AS VARCHAR)
+    ELSE k.life_expectancy END AS life_expectancy,
+    k.adult_mortality, k.infant_deaths, k.under_five_deaths, k.bmi, k.gdp, k.schooling
+  FROM keyed k
+  JOIN donors d ON d.fc = {_fold('k.country')}
+  LEFT JOIN tenths p ON p.fc = {_fold('k.country')} AND p.year = k.year - 1
+  LEFT JOIN tenths x ON x.fc = {_fold('k.country')} AND x.year = k.year + 1
+),
+clean AS (
+  SELECT * FROM filled
+  UNION ALL
+  SELECT * FROM life_expectancy WHERE country IS NULL OR year IS NULL
+),
+panel AS (
+  SELECT *, {LIFE_NUMBER} AS life FROM clean WHERE country IS NOT NULL AND year IS NOT NULL
+)"""
+
+ROUNDS_PARSED = """
+  CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE)
+       WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END"""
+
+ROUNDS_CLEAN_CTE = f"""
+repaired AS (
+  SELECT
+    CASE WHEN {_fold('course')} = {_fold("'Upchurch River Valley (Soth)'")} THEN 'Upchurch River Valley (South)' ELSE course END AS course,
+    CASE WHEN pd = DATE '2027-10-12' THEN DATE '2024-10-12' ELSE pd END AS date,
+    CASE WHEN hole = 33 THEN 3 ELSE hole END AS hole,
+    score,
+    nullif(CASE WHEN {_fold('fairway_hit')} = 'm' THEN 'N' ELSE fairway_hit END, '') AS fairway_hit,
+    CASE WHEN {_fold('gir')} = 'm' THEN 'N' ELSE gir END AS gir,
+    CASE WHEN putts = 5 THEN 3 ELSE putts END AS putts
+  FROM (SELECT *, {ROUNDS_PARSED} AS pd FROM golf_rounds)
+),
+keyed AS (SELECT *, CAST(course AS VARCHAR) || CAST(hole AS VARCHAR) AS id FROM repaired),
+rounds AS (
+  SELECT * FROM keyed WHERE course IS NULL OR hole IS NULL OR date IS NULL
+  UNION ALL
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY {_fold('course')}, hole, date
+      ORDER BY course ASC NULLS FIRST, date ASC NULLS FIRST, hole ASC NULLS FIRST, score ASC NULLS FIRST,
+               fairway_hit ASC NULLS FIRST, gir ASC NULLS FIRST, putts ASC NULLS FIRST, id ASC NULLS FIRST) AS rn
+    FROM keyed WHERE course IS NOT NULL AND hole IS NOT NULL AND date IS NOT NULL) WHERE rn = 1
+),
+matched AS (
+  SELECT r.*, c.par FROM rounds r JOIN golf_courses c
+    ON {_fold('r.course')} = {_fold('c.course')} AND r.hole = c.hole
+)"""
+
+REFERENCE_SQL: dict[str, str] = {
+    # ---- household income ----------------------------------------------------------
+    "income_duplicate_ids": """
+        SELECT id, count(*) AS count FROM household_income
+        WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1""",
+    "stats_duplicate_ids": """
+        SELECT id, count(*) AS count FROM income_statistics
+        WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1""",
+    "income_surplus_rows": """
+        SELECT row_id, id, row_num FROM (
+          SELECT row_id, id, CAST(row_number() OVER (PARTITION BY id ORDER BY row_id) AS INTEGER) AS row_num
+          FROM household_income WHERE id IS NOT NULL) WHERE row_num > 1""",
+    "income_blank_cities": "SELECT * FROM household_income WHERE city = ''",
+    "income_missing_area": """
+        SELECT row_id, aland, awater FROM household_income
+        WHERE coalesce(aland, 0) = 0 AND coalesce(awater, 0) = 0""",
+    "state_name_values": "SELECT DISTINCT state_name FROM household_income",
+    "income_type_counts": """
+        SELECT type, count(type) AS count_type FROM household_income GROUP BY type ORDER BY type NULLS FIRST""",
+    "income_stats_orphans": """
+        WITH h AS (SELECT DISTINCT id FROM household_income WHERE id IS NOT NULL),
+             s AS (SELECT DISTINCT id FROM income_statistics WHERE id IS NOT NULL)
+        SELECT id, 'household_only' AS side FROM h WHERE id NOT IN (SELECT id FROM s)
+        UNION ALL
+        SELECT id, 'statistics_only' AS side FROM s WHERE id NOT IN (SELECT id FROM h)""",
+    "income_clean": f"WITH {INCOME_CLEAN_CTE} SELECT * FROM clean",
+    "top_states_by_land": f"""
+        WITH {INCOME_CLEAN_CTE}
+        SELECT min(state_name) AS state_name, CAST(sum(aland) AS BIGINT) AS sum_aland, CAST(sum(awater) AS BIGINT) AS sum_awater
+        FROM clean GROUP BY {_fold('state_name')}
+        ORDER BY sum_aland DESC NULLS LAST, state_name ASC NULLS FIRST LIMIT 10""",
+    "top_states_by_water": f"""
+        WITH {INCOME_CLEAN_CTE}
+        SELECT min(state_name) AS state_name, CAST(sum(aland) AS BIGINT) AS sum_aland, CAST(sum(awater) AS BIGINT) AS sum_awater
+        FROM clean GROUP BY {_fold('state_name')}
+        ORDER BY sum_awater DESC NULLS LAST, state_name ASC NULLS FIRST LIMIT 10""",
+    "income_detail": f"WITH {INCOME_DETAIL_CTE} SELECT * FROM detail",
+    "lowest_income_states": f"""
+        WITH {INCOME_DETAIL_CTE}
+        SELECT min(state_name) AS state_name, {_rmean('mean', 2)} AS avg_mean, {_rmean('median', 2)} AS avg_median
+        FROM detail GROUP BY {_fold('state_name')}
+        ORDER BY avg_mean ASC NULLS LAST, state_name ASC NULLS FIRST LIMIT 5""",
+    "highest_income_states": f"""
+        WITH {INCOME_DETAIL_CTE}
+        SELECT min(state_name) AS state_name, {_rmean('mean', 2)} AS avg_mean, {_rmean('median', 2)} AS avg_median
+        FROM detail GROUP BY {_fold('state_name')}
+        ORDER BY avg_mean DESC NULLS LAST, state_name ASC NULLS FIRST LIMIT 10""",
+    "income_by_type": f"""
+        WITH {INCOME_DETAIL_CTE}
+        SELECT min(type) AS type, count(type) AS count_type, {_rmean('mean', 2)} AS avg_mean, {_rmean('median', 2)} AS avg_median
+        FROM detail GROUP BY {_fold('type')} HAVING count(type) > 100
+        ORDER BY avg_mean DESC NULLS LAST, type ASC NULLS FIRST""",
+    "income_by_city": f"""
+        WITH {INCOME_CLEAN_CTE}
+        SELECT min(c.state_name) AS state_name, min(c.city) AS city,
+               {_rmean('s.mean', 1)} AS avg_mean, {_rmean('s.median', 1)} AS avg_median
+        FROM clean c JOIN income_statistics s ON c.id = s.id
+        GROUP BY {_fold('c.state_name')}, {_fold('c.city')}
+        ORDER BY avg_mean DESC NULLS LAST, state_name ASC NULLS FIRST, city ASC NULLS FIRST""",
+    "approx_cities_per_state": f"""
+        SELECT min(state_name) AS state_name, count(*) AS rows, count(DISTINCT city) AS approx_cities
+        FROM household_income GROUP BY {_fold('state_name')}""",
+    "state_spelling_variants": f"""
+        SELECT min(state_name) AS state_key, list_sort(list(DISTINCT state_name)) AS spellings, count(*) AS rows
+        FROM household_income WHERE state_name IS NOT NULL
+        GROUP BY {_fold('state_name')} HAVING count(DISTINCT state_name) > 1""",
+    # ---- life expectancy -----------------------------------------------------------
+    "life_duplicate_country_years": f"""
+        SELECT min(country) AS country, year, count(*) AS count FROM life_expectancy
+        WHERE country IS NOT NULL AND year IS NOT NULL
+        GROUP BY {_fold('country')}, year HAVING count(*) > 1""",
+    "life_surplus_rows": f"""
+        SELECT row_id, country, year, row_num FROM (
+          SELECT row_id, country, year,
+                 CAST(row_number() OVER (PARTITION BY {_fold('country')}, year ORDER BY row_id) AS INTEGER) AS row_num
+          FROM life_expectancy WHERE country IS NOT NULL AND year IS NOT NULL) WHERE row_num > 1""",
+    "life_blank_status": "SELECT * FROM life_expectancy WHERE status = ''",
+    "life_blank_expectancy": """
+        SELECT row_id, country, year, life_expectancy FROM life_expectancy WHERE life_expectancy = ''""",
+    "life_status_values": "SELECT DISTINCT status FROM life_expectancy WHERE status <> ''",
+    "developing_countries": f"""
+        SELECT DISTINCT country FROM life_expectancy
+        WHERE country IS NOT NULL AND {_fold('status')} = 'developing'""",
+    "life_year_gaps": """
+        WITH y AS (SELECT DISTINCT country, year FROM life_expectancy WHERE country IS NOT NULL AND year IS NOT NULL),
+             span AS (SELECT country, min(year) AS lo, max(year) AS hi FROM y GROUP BY country),
+             cand AS (SELECT country, CAST(unnest(range(lo + 1, hi)) AS INTEGER) AS missing_year FROM span WHERE hi - lo > 1)
+        SELECT c.country, c.missing_year FROM cand c
+        WHERE NOT EXISTS (SELECT 1 FROM y WHERE y.country = c.country AND y.year = c.missing_year)""",
+    "life_mixed_status_countries": f"""
+        SELECT country,
+               sum(CASE WHEN {_fold('status')} = 'developing' THEN 1 ELSE 0 END) AS developing_rows,
+               sum(CASE WHEN {_fold('status')} = 'developed' THEN 1 ELSE 0 END) AS developed_rows
+        FROM life_expectancy WHERE country IS NOT NULL GROUP BY country
+        HAVING developing_rows > 0 AND developed_rows > 0""",
+    "life_clean": f"WITH {LIFE_CLEAN_CTE} SELECT * FROM clean",
+    "life_range_by_country": f"""
+        WITH {LIFE_CLEAN_CTE}
+        SELECT min(country) AS country, CAST(min(life) AS DOUBLE) AS min_life, CAST(max(life) AS DOUBLE) AS max_life,
+               CAST(round_even(max(life) - min(life), 1) AS DOUBLE) AS life_increase
+        FROM panel GROUP BY {_fold('country')} HAVING min(life) <> 0 AND max(life) <> 0
+        ORDER BY life_increase DESC NULLS LAST, country ASC NULLS FIRST""",
+    "life_by_year": f"""
+        WITH {LIFE_CLEAN_CTE}
+        SELECT year, {_rmean('life', 2, 'half_even', 4)} AS avg_life
+        FROM panel WHERE life <> 0 GROUP BY year ORDER BY year""",
+    "life_vs_gdp": f"""
+        WITH {LIFE_CLEAN_CTE}
+        SELECT * FROM (
+          SELECT min(country) AS country, {_rmean('life', 2, 'half_even', 4)} AS avg_life, {_rmean('gdp', 2)} AS avg_gdp
+          FROM panel GROUP BY {_fold('country')}) WHERE avg_life > 0 AND avg_gdp > 0""",
+    "life_by_gdp_band": f"""
+        WITH {LIFE_CLEAN_CTE}
+        SELECT count(*) FILTER (WHERE gdp >= 1500) AS high_gdp_count,
+               avg(CAST({LIFE_NUMBER} AS DOUBLE)) FILTER (WHERE gdp >= 1500) AS high_gdp_life,
+               count(*) FILTER (WHERE gdp <= 1500) AS low_gdp_count,
+               avg(CAST({LIFE_NUMBER} AS DOUBLE)) FILTER (WHERE gdp <= 1500) AS low_gdp_life
+        FROM clean""",
+    "life_by_status": f"""
+        WITH {LIFE_CLEAN_CTE}
+        SELECT status, count(DISTINCT {_fold('country')}) AS countries, {_rmean('life', 1, 'half_even', 4)} AS avg_life
+        FROM panel GROUP BY status""",
+    "life_vs_bmi": f"""
+        WITH {LIFE_CLEAN_CTE}
+        SELECT * FROM (
+          SELECT min(country) AS country, {_rmean('life', 2, 'half_even', 4)} AS avg_life,
+                 {_rmean('CAST(bmi AS DECIMAL(20,1))', 2, 'half_even', 1)} AS avg_bmi
+          FROM panel GROUP BY {_fold('country')}) WHERE avg_life > 0 AND avg_bmi > 0
+        ORDER BY avg_bmi DESC NULLS LAST, country ASC NULLS FIRST""",
+    "cumulative_mortality": f"""
+        WITH {LIFE_CLEAN_CTE}
+        SELECT country, year, life_expectancy, adult_mortality,
+               CAST(sum(adult_mortality) OVER (PARTITION BY {_fold('country')} ORDER BY year
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_total
+        FROM panel""",
+    # ---- golf --------------------------------------------------------------------------
+    "courses_check": """
+        SELECT course, hole, par, length, tee, CAST(course AS VARCHAR) || CAST(hole AS VARCHAR) AS id,
+               coalesce(hole < 1 OR hole > 18, false) AS bad_hole, coalesce(par < 3 OR par > 5, false) AS bad_par
+        FROM golf_courses WHERE hole < 1 OR hole > 18 OR par < 3 OR par > 5""",
+    "course_hole_fanout": f"""
+        SELECT min(course) AS course, hole, count(*) AS row_count, count(DISTINCT tee) AS tees,
+               count(*) - count(DISTINCT (course, hole, par, length, tee)) AS repeats
+        FROM golf_courses WHERE hole IS NOT NULL
+        GROUP BY {_fold('course')}, hole HAVING count(*) > 1
+        ORDER BY row_count DESC, course, hole""",
+    "length_by_course": f"""
+        SELECT min(course) AS course, {_rmean('length', 2)} AS avg_length FROM golf_courses
+        GROUP BY {_fold('course')} ORDER BY avg_length ASC NULLS LAST, course""",
+    "length_by_par": f"""
+        SELECT par, {_rmean('length', 2)} AS avg_length FROM golf_courses GROUP BY par ORDER BY par NULLS FIRST""",
+    "rounds_bad_holes": "SELECT * FROM golf_rounds WHERE hole < 1 OR hole > 18",
+    "rounds_bad_putts": "SELECT * FROM golf_rounds WHERE putts < 0 OR putts > 4",
+    "rounds_unparseable_dates": f"SELECT * EXCLUDE (pd) FROM (SELECT *, {ROUNDS_PARSED} AS pd FROM golf_rounds) WHERE pd IS NULL",
+    "rounds_flag_values": """
+        SELECT DISTINCT 'fairway_hit' AS flag, fairway_hit AS value FROM golf_rounds
+        UNION SELECT DISTINCT 'gir' AS flag, gir AS value FROM golf_rounds""",
+    "rounds_duplicate_keys": f"""
+        SELECT min(course) AS course, hole, pd AS date, count(*) AS count
+        FROM (SELECT *, {ROUNDS_PARSED} AS pd FROM golf_rounds)
+        WHERE course IS NOT NULL AND hole IS NOT NULL AND pd IS NOT NULL
+        GROUP BY {_fold('course')}, hole, pd HAVING count(*) > 1""",
+    "rounds_clean": f"WITH {ROUNDS_CLEAN_CTE} SELECT * FROM rounds",
+    "score_to_par": f"""
+        WITH {ROUNDS_CLEAN_CTE}
+        SELECT min(course) AS course, date, CAST(sum(score - par) AS BIGINT) AS to_par
+        FROM matched GROUP BY {_fold('course')}, date
+        ORDER BY date DESC NULLS LAST, course ASC NULLS FIRST""",
+    "score_by_par": f"""
+        WITH {ROUNDS_CLEAN_CTE}
+        SELECT par, {_rmean('score', 2)} AS avg_score FROM matched GROUP BY par ORDER BY par NULLS FIRST""",
+    "course_hit_rates": f"""
+        WITH {ROUNDS_CLEAN_CTE}
+        SELECT min(course) AS course, count(*) AS holes,
+          CASE WHEN count(fairway_hit) > 0 THEN sum(CASE WHEN {_fold('fairway_hit')} = 'y' THEN 1 ELSE 0 END) / count(fairway_hit) END AS fairway_rate,
+          CASE WHEN count(gir) > 0 THEN sum(CASE WHEN {_fold('gir')} = 'y' THEN 1 ELSE 0 END) / count(gir) END AS gir_rate,
+          {_rmean('putts', 2)} AS avg_putts
+        FROM rounds GROUP BY {_fold('course')}""",
+}
+
+# Queries whose row order is part of the result.
+ORDERED = {
+    "income_type_counts", "top_states_by_land", "top_states_by_water", "lowest_income_states",
+    "highest_income_states", "income_by_type", "income_by_city", "life_range_by_country", "life_by_year",
+    "life_vs_bmi", "course_hole_fanout", "length_by_course", "length_by_par", "score_to_par", "score_by_par",
+}
+# Queries whose values are estimates: compared by their own bounds, not equality.
+APPROXIMATE = {"approx_cities_per_state"}
