@@ -56,19 +56,18 @@ def format_one_decimal(c) -> Column:
     return _col(c).cast("decimal(30,1)").cast("string")
 
 
-def rounded_mean(c, places: int, rounding: str = "half_up", scale: int = 0) -> Column:
-    """Aggregate: exact mean of ``c`` rounded to ``places`` decimals, as a double.
+def scaled_units(c, scale: int = 0) -> Column:
+    """The values of ``c`` times ``10**scale`` as exact integers (``decimal(38,0)``)."""
+    return (_col(c).cast("decimal(38,%d)" % scale) * F.lit(10 ** scale)).cast("decimal(38,0)")
 
-    ``c`` must be an integer or a decimal with at most ``scale`` decimals (its values
-    times ``10**scale`` are integers). NULLs are skipped; the mean of no values is NULL.
-    ``rounding`` is ``'half_up'`` (away from zero) or ``'half_even'``.
-    """
+
+def rounded_mean_from(total, count, places: int, rounding: str = "half_up", scale: int = 0) -> Column:
+    """Round ``total / count`` to ``places`` decimals, where ``total`` is a sum of values
+    scaled by ``10**scale`` (see :func:`scaled_units`). NULL when ``count`` is 0."""
     if rounding not in ("half_up", "half_even"):
         raise ValueError(f"unknown rounding {rounding!r}")
-    x = _col(c)
-    unscaled = (x.cast("decimal(38,%d)" % scale) * F.lit(10 ** scale)).cast("decimal(38,0)")
-    s = F.sum(unscaled)
-    n = F.count(x).cast("decimal(38,0)")
+    s = _col(total).cast("decimal(38,0)")
+    n = _col(count).cast("decimal(38,0)")
     if places >= scale:
         num = s * F.lit(10 ** (places - scale)).cast("decimal(38,0)")
         den = n
@@ -88,3 +87,13 @@ def rounded_mean(c, places: int, rounding: str = "half_up", scale: int = 0) -> C
     signed = F.when(num < 0, -mag).otherwise(mag)
     value = (signed.cast("decimal(38,0)") / F.lit(10 ** places)).cast("double")
     return F.when(n > 0, value)
+
+
+def rounded_mean(c, places: int, rounding: str = "half_up", scale: int = 0) -> Column:
+    """Aggregate: exact mean of ``c`` rounded to ``places`` decimals, as a double.
+
+    ``c`` must be an integer or a decimal with at most ``scale`` decimals (its values
+    times ``10**scale`` are integers). NULLs are skipped; the mean of no values is NULL.
+    ``rounding`` is ``'half_up'`` (away from zero) or ``'half_even'``.
+    """
+    return rounded_mean_from(F.sum(scaled_units(c, scale)), F.count(_col(c)), places, rounding, scale)

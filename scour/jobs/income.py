@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scour.functions.text import folded
 from scour.operators import audit, dedup, similarity
-from scour.operators.aggregate import group_folded
+from scour.operators.aggregate import Agg, agg_rows, group_folded
 from scour.operators.profile import column_profile
 from scour.operators.repair import strip_header_bom
 from scour.plans import income as plan
@@ -27,8 +27,12 @@ def _clean(spark, root) -> DataFrame:
     return plan.clean_income(_raw(spark, root))
 
 
+def _joinable(spark, root) -> DataFrame:
+    return plan.clean_income(_raw(spark, root), keep_null_ids=False)
+
+
 def _detail(spark, root) -> DataFrame:
-    return plan.income_detail(_clean(spark, root), _stats(spark, root))
+    return plan.income_detail(_joinable(spark, root), _stats(spark, root))
 
 
 # ---- audits of the raw tables --------------------------------------------------------
@@ -119,14 +123,12 @@ def city_spelling_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_cities_per_state(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct cities per state (HyperLogLog++, mergeable map-side)."""
-    return group_folded(
-        _raw(spark, root),
-        ["state_name"],
-        [
-            F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("city", rsd=0.01).cast("bigint").alias("approx_cities"),
-        ],
+    sketch = Agg(
+        "approx_cities",
+        {"sk": F.hll_sketch_agg("city", 12)},
+        lambda p: F.hll_sketch_estimate(F.hll_union_agg(p("sk"))).cast("bigint"),
     )
+    return group_folded(_raw(spark, root), ["state_name"], [agg_rows("rows"), sketch])
 
 
 def approx_income_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -190,6 +192,6 @@ def income_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def income_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return plan.income_by_city(_clean(spark, root), _stats(spark, root))
+    return plan.income_by_city(_joinable(spark, root), _stats(spark, root))
 
 

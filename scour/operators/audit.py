@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scour.functions.text import folded
+from scour.operators.aggregate import agg_rows, group_folded
 from scour.operators._util import all_of, any_null, as_col
 
 
@@ -60,9 +60,10 @@ def find_duplicate_keys(
     large share of the rows costs no more than any other.
     """
     keyed = df.where(~any_null(keys))
-    group_cols = [folded(k).alias(f"_fold_{k}") if k in fold else F.col(k) for k in keys]
-    labels = [F.min(k).alias(k) for k in keys if k in fold]
-    out = keyed.groupBy(*group_cols).agg(*labels, F.count(F.lit(1)).alias(count_name))
+    if fold:
+        out = group_folded(keyed, list(keys), [agg_rows(count_name)], fold=list(fold))
+    else:
+        out = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
     return out.where(F.col(count_name) > 1).select(*keys, count_name)
 
 

@@ -24,22 +24,26 @@ def _key_cols(keys, fold) -> list[Column]:
     return [folded(k) if k in fold else F.col(k) for k in keys]
 
 
-def keep_first(df: DataFrame, keys, order, fold=()) -> DataFrame:
+def keep_first(df: DataFrame, keys, order, fold=(), keep_null_keys: bool = True) -> DataFrame:
     """One row per key: the first under ``order``. Rows with a NULL key part all stay.
 
     ``keys`` are column names; those in ``fold`` compare ignoring case and accents.
     ``order`` is a list of sort Columns and must make the survivor unique.
 
-    The keyed rows go through the window, whose output stays hash-partitioned on the
-    key, so a later join or aggregate on the same key needs no second shuffle. Rows
-    with a NULL key part are read by a second, filtered scan (``IS NULL`` is pushed into
-    the Parquet reader and skips row groups without NULLs); a join on the key drops that
-    branch at planning time.
+    The keyed rows go through the window, whose output is hash-partitioned on the key.
+    Rows with a NULL key part are read by a second, filtered scan (``IS NULL`` is pushed
+    into the Parquet reader, which skips row groups without NULLs) and appended.
+
+    With ``keep_null_keys=False`` only the keyed rows are returned, still partitioned
+    on the key: the right input for an equi-join on it, which NULL keys never match, as
+    the join then needs no second shuffle of this side.
     """
     rn = "_scour_rn"
     w = Window.partitionBy(*_key_cols(keys, fold)).orderBy(*order)
     keyed = df.where(~any_null(keys))
     first = keyed.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
+    if not keep_null_keys:
+        return first
     return first.unionByName(df.where(any_null(keys)))
 
 

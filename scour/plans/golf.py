@@ -16,7 +16,7 @@ from scour.functions.dates import parse_day_month_year
 from scour.functions.keys import concat_key
 from scour.functions.numbers import rounded_mean
 from scour.functions.text import folded, text_equals
-from scour.operators.aggregate import group_folded, sum_rule_counts
+from scour.operators.aggregate import agg_rate, agg_rounded_mean, agg_rows, agg_sum, group_folded, sum_rule_counts
 from scour.operators.audit import find_duplicate_keys, out_of_range
 from scour.operators.dedup import all_columns_order, keep_first
 from scour.operators.repair import recode
@@ -171,7 +171,7 @@ def course_hole_fanout(courses: DataFrame) -> DataFrame:
 
 
 def length_by_course(courses: DataFrame) -> DataFrame:
-    out = group_folded(courses, ["course"], [rounded_mean("length", 2).alias("avg_length")])
+    out = group_folded(courses, ["course"], [agg_rounded_mean("avg_length", "length", 2)])
     return out.orderBy(F.col("avg_length").asc_nulls_last(), F.col("course").asc_nulls_first())
 
 
@@ -197,7 +197,7 @@ def score_to_par(rounds: DataFrame, courses: DataFrame) -> DataFrame:
     out = group_folded(
         joined,
         ["course", "date"],
-        [F.sum(F.col("score") - F.col("par")).cast("bigint").alias("to_par")],
+        [agg_sum("to_par", F.col("score") - F.col("par"))],
         fold=["course"],
     )
     return out.orderBy(F.col("date").desc_nulls_last(), F.col("course").asc_nulls_first())
@@ -210,19 +210,14 @@ def score_by_par(rounds: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def course_hit_rates(rounds: DataFrame) -> DataFrame:
-    def rate(c):
-        hits = F.sum(F.when(text_equals(c, "Y"), 1).otherwise(0))
-        n = F.count(c)
-        return F.when(n > 0, hits / n).cast("double")
-
     return group_folded(
         rounds,
         ["course"],
         [
-            F.count(F.lit(1)).alias("holes"),
-            rate("fairway_hit").alias("fairway_rate"),
-            rate("gir").alias("gir_rate"),
-            rounded_mean("putts", 2).alias("avg_putts"),
+            agg_rows("holes"),
+            agg_rate("fairway_rate", text_equals("fairway_hit", "Y"), "fairway_hit"),
+            agg_rate("gir_rate", text_equals("gir", "Y"), "gir"),
+            agg_rounded_mean("avg_putts", "putts", 2),
         ],
     )
 
@@ -264,7 +259,7 @@ def unknown_courses(sources: dict[str, DataFrame], courses: DataFrame) -> DataFr
     parts = None
     for name, df in sources.items():
         counts = group_folded(
-            df.where(F.col("course").isNotNull()), ["course"], [F.count(F.lit(1)).alias("row_count")]
+            df.where(F.col("course").isNotNull()), ["course"], [agg_rows("row_count")]
         )
         missing = counts.join(known, folded(counts["course"]) == known["_known"], "left_anti")
         part = missing.select(F.lit(name).alias("source"), "course", "row_count")

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scour.functions.numbers import rounded_mean
 from scour.functions.text import text_equals
-from scour.operators.aggregate import group_folded, sum_rule_counts
+from scour.operators.aggregate import agg_count, agg_rounded_mean, agg_sum, group_folded, sum_rule_counts
 from scour.operators.dedup import keep_first
 from scour.operators.repair import recode
 
@@ -32,9 +31,9 @@ SNAPSHOT_TYPE_FIXES = [("CPD", "CDP"), ("Boroughs", "Borough")]
 SNAPSHOT_UPPER_COLUMNS = ["county", "city", "place", "state_name"]
 
 
-def dedup_locations(df: DataFrame) -> DataFrame:
-    """Keep the lowest ``row_id`` of each non-NULL ``id``; NULL ids all stay."""
-    return keep_first(df, ["id"], [F.col("row_id").asc()])
+def dedup_locations(df: DataFrame, keep_null_ids: bool = True) -> DataFrame:
+    """Keep the lowest ``row_id`` of each non-NULL ``id``; NULL ids all stay (or all go)."""
+    return keep_first(df, ["id"], [F.col("row_id").asc()], keep_null_keys=keep_null_ids)
 
 
 def income_rules(state_fixes=STATE_FIXES, known_place=KNOWN_PLACE, type_fixes=TYPE_FIXES) -> dict[str, Column]:
@@ -47,9 +46,14 @@ def income_rules(state_fixes=STATE_FIXES, known_place=KNOWN_PLACE, type_fixes=TY
     }
 
 
-def clean_income(df: DataFrame) -> DataFrame:
-    """Dedup on ``id``, then the state, place and type repairs. Idempotent."""
-    return dedup_locations(df).withColumns(income_rules()).select(*df.columns)
+def clean_income(df: DataFrame, keep_null_ids: bool = True) -> DataFrame:
+    """Dedup on ``id``, then the state, place and type repairs. Idempotent.
+
+    Inputs to a join on ``id`` pass ``keep_null_ids=False``: the same matches, and the
+    result stays hash-partitioned on ``id`` from the dedup, so the join does not
+    shuffle the locations a second time.
+    """
+    return dedup_locations(df, keep_null_ids).withColumns(income_rules()).select(*df.columns)
 
 
 def income_clean_changes(raw: DataFrame) -> DataFrame:
@@ -115,7 +119,7 @@ def state_area_totals(clean: DataFrame) -> DataFrame:
     return group_folded(
         clean,
         ["state_name"],
-        [F.sum("aland").alias("sum_aland"), F.sum("awater").alias("sum_awater")],
+        [agg_sum("sum_aland", "aland"), agg_sum("sum_awater", "awater")],
     )
 
 
@@ -133,7 +137,7 @@ def state_income_means(detail: DataFrame) -> DataFrame:
     return group_folded(
         detail,
         ["state_name"],
-        [rounded_mean("mean", 2).alias("avg_mean"), rounded_mean("median", 2).alias("avg_median")],
+        [agg_rounded_mean("avg_mean", "mean", 2), agg_rounded_mean("avg_median", "median", 2)],
     )
 
 
@@ -153,9 +157,9 @@ def income_by_type(detail: DataFrame, min_count: int = 100) -> DataFrame:
         detail,
         ["type"],
         [
-            F.count("type").alias("count_type"),
-            rounded_mean("mean", 2).alias("avg_mean"),
-            rounded_mean("median", 2).alias("avg_median"),
+            agg_count("count_type", "type"),
+            agg_rounded_mean("avg_mean", "mean", 2),
+            agg_rounded_mean("avg_median", "median", 2),
         ],
     )
     return out.where(F.col("count_type") > min_count).orderBy(
@@ -170,7 +174,7 @@ def income_by_city(clean: DataFrame, stats: DataFrame) -> DataFrame:
     out = group_folded(
         joined,
         ["state_name", "city"],
-        [rounded_mean("mean", 1).alias("avg_mean"), rounded_mean("median", 1).alias("avg_median")],
+        [agg_rounded_mean("avg_mean", "mean", 1), agg_rounded_mean("avg_median", "median", 1)],
     )
     return out.orderBy(
         F.col("avg_mean").desc_nulls_last(),

@@ -19,7 +19,7 @@ from scour.functions.numbers import rounded_mean, to_decimal
 from scour.functions.text import folded, text_equals
 from scour.operators import impute
 from scour.operators._util import any_null
-from scour.operators.aggregate import group_folded, sum_rule_counts
+from scour.operators.aggregate import agg_max, agg_min, agg_rounded_mean, group_folded, sum_rule_counts
 
 LIFE_COLUMNS = [
     "row_id", "country", "year", "status", "life_expectancy", "adult_mortality",
@@ -80,7 +80,7 @@ def report_input(clean: DataFrame) -> DataFrame:
 def life_range_by_country(clean: DataFrame) -> DataFrame:
     """Lowest and highest life expectancy per country and their spread, largest first."""
     rows = report_input(clean)
-    out = group_folded(rows, ["country"], [F.min("life").alias("_min"), F.max("life").alias("_max")])
+    out = group_folded(rows, ["country"], [agg_min("_min", "life"), agg_max("_max", "life")])
     out = out.where((F.col("_min") != 0) & (F.col("_max") != 0))
     return out.select(
         "country",
@@ -102,8 +102,8 @@ def life_vs_gdp(clean: DataFrame) -> DataFrame:
         rows,
         ["country"],
         [
-            rounded_mean("life", 2, "half_even", LIFE_SCALE).alias("avg_life"),
-            rounded_mean("gdp", 2, "half_up").alias("avg_gdp"),
+            agg_rounded_mean("avg_life", "life", 2, "half_even", LIFE_SCALE),
+            agg_rounded_mean("avg_gdp", "gdp", 2, "half_up"),
         ],
     )
     return out.where((F.col("avg_life") > 0) & (F.col("avg_gdp") > 0))
@@ -152,8 +152,8 @@ def life_vs_bmi(clean: DataFrame) -> DataFrame:
         rows,
         ["country"],
         [
-            rounded_mean("life", 2, "half_even", LIFE_SCALE).alias("avg_life"),
-            rounded_mean("_bmi", 2, "half_even", 1).alias("avg_bmi"),
+            agg_rounded_mean("avg_life", "life", 2, "half_even", LIFE_SCALE),
+            agg_rounded_mean("avg_bmi", "_bmi", 2, "half_even", 1),
         ],
     )
     out = out.where((F.col("avg_life") > 0) & (F.col("avg_bmi") > 0))
