@@ -50,7 +50,7 @@ def stats_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def income_surplus_rows(spark: SparkSession, root: str) -> DataFrame:
     """The raw rows that the dedup on ``id`` removes, with their position in their id."""
-    out = dedup.surplus_rows(_raw(spark, root), ["id"], [F.col("row_id").asc()])
+    out = dedup.surplus_rows(_raw(spark, root), ["id"], "row_id")
     return out.select("row_id", "id", "row_num")
 
 

@@ -30,7 +30,7 @@ def life_duplicate_country_years(spark: SparkSession, root: str) -> DataFrame:
 
 def life_surplus_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows removed by the dedup on (country, year), with their position."""
-    out = dedup.surplus_rows(_raw(spark, root), ["country", "year"], [F.col("row_id").asc()], fold=("country",))
+    out = dedup.surplus_rows(_raw(spark, root), ["country", "year"], "row_id", fold=("country",))
     return out.select("row_id", "country", "year", "row_num")
 
 

@@ -49,7 +49,11 @@ def fill_from_group(
 
 
 def neighbour_frames(entity: str, time: str, fold: bool = True):
-    """Frames holding exactly the row one period before and one period after."""
+    """Frames holding exactly the row one period before and one period after.
+
+    With ``fold=False`` the entity column is used as it is (e.g. an already collated key
+    column shared by several windows, so that they share one shuffle).
+    """
     w = entity_window(entity, time, fold)
     return w.rangeBetween(-1, -1), w.rangeBetween(1, 1)
 
@@ -80,14 +84,14 @@ def preview_neighbours(df: DataFrame, col: str, entity: str, time: str, places:
     )
 
 
-def interpolate_gaps(df: DataFrame, col: str, entity: str, time: str, places: int = 1) -> DataFrame:
+def interpolate_gaps(df: DataFrame, col: str, entity: str, time: str, places: int = 1, fold: bool = True) -> DataFrame:
     """Write the mean of the previous and next period into each ``''`` of ``col``.
 
     Filled only when both neighbouring periods exist and hold numbers (``'0'`` is a
     number; ``''`` and junk are not). The values used are those before filling. The
     mean is rounded half to even and written with ``places`` decimals.
     """
-    prev_w, next_w = neighbour_frames(entity, time)
+    prev_w, next_w = neighbour_frames(entity, time, fold)
     value = to_decimal(col, blank="null")
     mean = F.bround((F.max(value).over(prev_w) + F.max(value).over(next_w)) / F.lit(2), places)
     text = mean.cast(f"decimal(30,{places})").cast("string")

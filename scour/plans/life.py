@@ -5,9 +5,10 @@ from the same country and fills blank life expectancy with the mean of the neigh
 years. Countries compare ignoring case and accents. Rows with a NULL country or year are
 kept but take no part in any of it.
 
-All windows partition by country. The panel is first hash-partitioned on the folded
-country once; the dedup window (country, year), the status window and the neighbour
-frames all reuse that partitioning, so the whole pass costs one shuffle.
+The dedup is a ``row_number() = 1`` window on (country, year), trimmed map-side before
+its shuffle, so repeated copies of one country-year never pile up in one task. The
+status window and both neighbour frames then share one more shuffle on the country,
+whose rows are bounded by the fixed span of years.
 """
 
 from __future__ import annotations
@@ -43,12 +44,13 @@ def dedup_panel(valid: DataFrame) -> DataFrame:
 
 def clean_life(df: DataFrame, keep_before: bool = False) -> DataFrame:
     """The panel cleaning pass; with ``keep_before`` the raw status and life ride along."""
-    valid = df.where(_keyed(df)).repartition(folded("country"))
+    valid = df.where(_keyed(df))
     if keep_before:
         valid = valid.withColumns({"_raw_status": F.col("status"), "_raw_life": F.col("life_expectancy")})
-    kept = dedup_panel(valid)
-    filled = impute.fill_from_group(kept, "status", "country", STATUS_PRIORITY)
-    filled = impute.interpolate_gaps(filled, "life_expectancy", "country", "year", places=1)
+    kept = dedup_panel(valid).withColumn("_country_key", folded("country"))
+    filled = impute.fill_from_group(kept, "status", "_country_key", STATUS_PRIORITY, fold_group=False)
+    filled = impute.interpolate_gaps(filled, "life_expectancy", "_country_key", "year", places=1, fold=False)
+    filled = filled.drop("_country_key")
     rest = df.where(~_keyed(df))
     if keep_before:
         rest = rest.withColumns({"_raw_status": F.col("status"), "_raw_life": F.col("life_expectancy")})
@@ -178,7 +180,7 @@ def cumulative_mortality(clean: DataFrame) -> DataFrame:
 
 
 def interpolation_preview(raw: DataFrame) -> DataFrame:
-    valid = raw.where(_keyed(raw)).repartition(folded("country"))
+    valid = raw.where(_keyed(raw))
     kept = dedup_panel(valid)
     out = impute.preview_neighbours(kept, "life_expectancy", "country", "year", places=1)
     return out.select("country", "year", "life_expectancy", "next_value", "prev_value", "proposed")

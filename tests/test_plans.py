@@ -43,10 +43,11 @@ def test_windows_are_partitioned(spark, sf001):
         assert "SinglePartition" not in plan_text(job(spark, sf001))
 
 
-def test_panel_cleaning_shuffles_once(spark, sf001):
+def test_panel_cleaning_shuffles_twice(spark, sf001):
     from scour.plans import life as plan
     from scour.sources.tables import Tables
 
     df = plan.clean_life(Tables(spark, sf001).life_expectancy)
     executed = df._jdf.queryExecution().executedPlan().toString()
-    assert executed.count("Exchange hashpartitioning") == 1
+    # one shuffle for the (trimmed) dedup, one shared by the status and neighbour windows
+    assert executed.count("Exchange hashpartitioning") == 2

@@ -63,3 +63,21 @@ def test_linear_interpolation_agrees_with_neighbour_mean(spark, sf001):
     for k, v in clean.items():
         if v != "":
             assert linear[k] == v
+
+
+def test_split_numbering_equals_plain_numbering(spark, sf001):
+    from pyspark.sql import Window
+
+    from scour.operators.dedup import number_within_key
+
+    raw = Tables(spark, sf001).life_expectancy
+    # made-up hot key: every row shares one country, so the key is split into ranges
+    hot = raw.withColumn("country", F.lit("Everywhere")).withColumn("year", F.lit(2020))
+    split = number_within_key(hot, ["country", "year"], "row_id", fold=("country",), hot_rows=100)
+    plain = hot.withColumn("row_num", F.row_number().over(Window.partitionBy("country", "year").orderBy("row_id")))
+    assert same_bag(split.select("row_id", "row_num").collect(), plain.select("row_id", "row_num").collect())
+    mixed = raw.withColumn("year", F.when(F.col("row_id") % 3 == 0, F.lit(1999)).otherwise(F.col("year")))
+    split = number_within_key(mixed, ["country", "year"], "row_id", fold=("country",), hot_rows=5)
+    w = Window.partitionBy(F.collate("country", "UNICODE_CI_AI"), "year").orderBy("row_id")
+    plain = mixed.where("country IS NOT NULL AND year IS NOT NULL").withColumn("row_num", F.row_number().over(w))
+    assert same_bag(split.select("row_id", "row_num").collect(), plain.select("row_id", "row_num").collect())
