@@ -5,7 +5,7 @@ from scour.functions.text import (
     folded,
     text_equals,
     text_in,
-    fold_key_udf,
+    fold_text,
 )
 from scour.functions.numbers import (
     to_number,
@@ -23,7 +23,7 @@ __all__ = [
     "folded",
     "text_equals",
     "text_in",
-    "fold_key_udf",
+    "fold_text",
     "to_number",
     "to_decimal",
     "rounded_mean",

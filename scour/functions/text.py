@@ -12,21 +12,13 @@ collation and label a group with the smallest spelling by code point.
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 
-# Ship this module's Python helpers to the workers by value, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,20 +39,29 @@ def text_in(c, values) -> Column:
     return folded(c).isin([F.lit(v) for v in values])
 
 
-def _fold_text(s: str | None) -> str | None:
-    if s is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", s)
-    stripped = "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
-    return unicodedata.normalize("NFC", stripped.lower())
+def _accent_table() -> tuple[str, str]:
+    """Every precomposed character of the Basic Multilingual Plane whose canonical
+    decomposition is one base character plus combining marks, and that base character."""
+    src, dst = [], []
+    for cp in range(0x80, 0x10000):
+        ch = chr(cp)
+        base = "".join(x for x in unicodedata.normalize("NFD", ch) if unicodedata.category(x) != "Mn")
+        if len(base) == 1 and base != ch:
+            src.append(ch)
+            dst.append(base)
+    return "".join(src), "".join(dst)
+
+
+_ACCENTED, _BASES = _accent_table()
 
 
-@F.pandas_udf(T.StringType())
-def fold_key_udf(s: pd.Series) -> pd.Series:
-    """Folded text for edit-distance work: NFC, lower case, accents removed.
+def fold_text(c) -> Column:
+    """Folded text for edit-distance work: lower case with accents removed.
 
-    Collations answer "equal or not"; similarity search needs the folded string itself,
-    which Spark has no built-in for. This Arrow-batched helper is applied to distinct
-    values only, never to every row of a table.
+    Collations answer "equal or not"; similarity search needs the folded string itself.
+    Decomposed accents (combining marks) are deleted and precomposed letters are mapped
+    to their base letter, all with built-in JVM expressions, so the result equals
+    NFC(strip-marks(NFD(lower(x)))) for text in the Basic Multilingual Plane.
     """
-    return s.map(_fold_text)
+    lowered = F.lower(_col(c))
+    return F.translate(F.regexp_replace(lowered, r"\p{Mn}", ""), _ACCENTED, _BASES)

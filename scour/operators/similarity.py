@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scour.functions.text import fold_key_udf
+from scour.functions.text import fold_text
 
 
 def _delete_one(x: Column) -> Column:
@@ -35,14 +35,32 @@ def deletion_variants(c: Column, k: int) -> Column:
     return F.array_distinct(out)
 
 
+def expand_variants(df: DataFrame, col: str, k: int, name: str = "_var") -> DataFrame:
+    """One row per (row of ``df``, deletion variant of ``col`` with up to ``k`` deletions).
+
+    Written as explodes over character positions with plain string expressions, which
+    Spark compiles with whole-stage code generation (higher-order functions over arrays
+    would be interpreted row by row).
+    """
+    out = df.withColumn(name, F.col(col))
+    level = out
+    for _ in range(k):
+        pos = level.where(F.length(name) > 0).withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length(name))))
+        level = pos.withColumn(
+            name, F.concat(F.substr(F.col(name), F.lit(1), F.col("_pos") - 1), F.substr(F.col(name), F.col("_pos") + 1))
+        ).drop("_pos")
+        out = out.unionByName(level)
+    return out.distinct() if k > 1 else out
+
+
 def candidate_pairs(values: DataFrame, groups, value: str, k: int) -> DataFrame:
     """Pairs of distinct values of the same group within ``k`` edits of each other.
 
     ``values`` holds one row per (groups..., value). Returns ``groups``, ``a``, ``b``
     with ``a < b`` by code point.
     """
-    folded = values.select(*groups, F.col(value).alias("_v")).withColumn("_f", fold_key_udf(F.col("_v")))
-    expanded = folded.select(*groups, "_v", "_f", F.explode(deletion_variants(F.col("_f"), k)).alias("_var"))
+    folded = values.select(*groups, F.col(value).alias("_v")).withColumn("_f", fold_text(F.col("_v")))
+    expanded = expand_variants(folded, "_f", k)
     left = expanded.select(*groups, F.col("_var"), F.col("_v").alias("a"), F.col("_f").alias("fa"))
     right = expanded.select(*groups, F.col("_var"), F.col("_v").alias("b"), F.col("_f").alias("fb"))
     pairs = left.join(right, [*groups, "_var"]).where(F.col("a") < F.col("b")).select(*groups, "a", "b", "fa", "fb")
@@ -67,25 +85,43 @@ def more_common_neighbour(counts: DataFrame, value: str, rows: str, max_distance
     )
 
 
-def connected_components(edges: DataFrame, groups, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, groups, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
     """Label every node of ``edges`` (``groups``, ``a``, ``b``) with its component's
-    smallest node. Returns ``groups``, ``node``, ``label``."""
+    smallest node. Returns ``groups``, ``node``, ``label``.
+
+    Each round lowers every node's label to the smallest of its neighbours' labels and
+    of its label's own label (pointer jumping, which halves long chains each round),
+    until a round changes nothing. Labels are always nodes of the same component and
+    never rise, so at the fixpoint every node holds its component's smallest node.
+    Rounds are persisted, and every ``checkpoint_every`` rounds the labels are
+    checkpointed to the shared checkpoint folder, so the lineage a lost executor
+    would replay stays a few rounds long.
+    """
     both = edges.select(*groups, F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(*groups, F.col("b").alias("src"), F.col("a").alias("dst"))
     )
     both = both.checkpoint()
     labels = both.groupBy(*groups, F.col("src").alias("node")).agg(F.min(F.least("src", "dst")).alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        proposals = both.join(labels.withColumnRenamed("node", "dst"), [*groups, "dst"]).groupBy(
-            *groups, F.col("src").alias("node")
-        ).agg(F.min("label").alias("proposal"))
+    previous = None
+    for round_no in range(1, max_rounds + 1):
+        from_neighbours = both.join(labels.withColumnRenamed("node", "dst"), [*groups, "dst"]).select(
+            *groups, F.col("src").alias("node"), "label"
+        )
+        jumped = labels.alias("l").join(
+            labels.alias("m"),
+            [F.col(f"l.{g}") == F.col(f"m.{g}") for g in groups] + [F.col("l.label") == F.col("m.node")],
+        ).select(*[F.col(f"l.{g}").alias(g) for g in groups], F.col("l.node").alias("node"), F.col("m.label").alias("label"))
+        proposals = from_neighbours.unionByName(jumped).groupBy(*groups, "node").agg(F.min("label").alias("proposal"))
         updated = labels.join(proposals, [*groups, "node"], "left").select(
             *groups, "node", F.least("label", F.coalesce("proposal", "label")).alias("label"),
             (F.col("proposal") < F.col("label")).alias("_changed"),
         )
-        updated = updated.checkpoint()
+        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
         changed = updated.where(F.col("_changed")).limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.drop("_changed")
         if changed == 0:
             break
