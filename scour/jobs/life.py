@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scour.functions.numbers import to_decimal
 from scour.operators import audit, dedup
 from scour.plans import life as plan
 from scour.plans import modeling
@@ -119,7 +120,8 @@ def cumulative_mortality(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_life_median_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median of positive life expectancy per year."""
-    rows = plan.report_input(_clean(spark, root)).where(F.col("life") > 0)
+    clean = _clean(spark, root).where(F.col("year").isNotNull())
+    rows = clean.withColumn("life", to_decimal("life_expectancy", blank="zero")).where(F.col("life") > 0)
     return rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx(F.col("life").cast("double"), 0.5, 10000).alias("median_life"),

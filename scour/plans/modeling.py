@@ -1,17 +1,17 @@
 """Models over the cleaned panel, for the gaps the cleaning rules cannot fill.
 
-Both use Spark ML, so fitting is a distributed aggregation (the least-squares normal
-equations, or gradient statistics for logistic regression) and only the small
-coefficient vectors reach the driver.
+Fitting is a distributed aggregation -- covariances for least squares, gradient
+statistics for Spark ML's logistic regression -- and only small coefficient vectors
+reach the driver; scoring is a plain column expression or a model transform.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +34,31 @@ def _panel(clean: DataFrame) -> DataFrame:
     )
 
 
+def fit_least_squares(df: DataFrame, features, label: str) -> tuple[float, list[float]]:
+    """Ordinary least squares with an intercept, from one distributed aggregate.
+
+    The slopes solve ``Cov(X) b = Cov(X, y)`` and the intercept is
+    ``mean(y) - b . mean(X)``. Spark's covariance aggregates are computed with a
+    numerically stable, mergeable update, so wide offsets such as calendar years lose
+    no precision; only the small covariance matrix reaches the driver.
+    """
+    cols = [*features, label]
+    aggs = [F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)]
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols[: i + 1]):
+            aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c_{i}_{j}"))
+    row = df.agg(*aggs).first()
+    k = len(features)
+    cov = np.zeros((k + 1, k + 1))
+    for i in range(k + 1):
+        for j in range(i + 1):
+            cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"]
+    slopes = np.linalg.solve(cov[:k, :k], cov[:k, k])
+    means = np.array([row[f"m_{i}"] for i in range(k + 1)])
+    intercept = float(means[k] - slopes @ means[:k])
+    return intercept, [float(b) for b in slopes]
+
+
 def life_model_fill(clean: DataFrame) -> DataFrame:
     """Ordinary least squares of life expectancy on mortality, BMI, ln(GDP), schooling
     and year, fitted on rows where all are known and positive; predicts every row whose
@@ -45,15 +70,12 @@ def life_model_fill(clean: DataFrame) -> DataFrame:
         & (F.col("gdp") > 0)
         & (F.col("schooling") > 0)
     )
-    assembler = VectorAssembler(inputCols=LIFE_FEATURES, outputCol="features")
-    train = assembler.transform(rows.where(usable & (F.col("life") > 0)))
-    target = assembler.transform(rows.where(usable & (F.col("life_expectancy") == F.lit(""))))
-    model = LinearRegression(
-        featuresCol="features", labelCol="life", solver="normal", regParam=0.0,
-        elasticNetParam=0.0, standardization=False, fitIntercept=True,
-    ).fit(train)
-    predicted = model.transform(target)
-    return predicted.select("row_id", "country", "year", F.col("prediction").alias("predicted"))
+    intercept, slopes = fit_least_squares(rows.where(usable & (F.col("life") > 0)), LIFE_FEATURES, "life")
+    predicted = F.lit(intercept)
+    for name, b in zip(LIFE_FEATURES, slopes):
+        predicted = predicted + F.lit(b) * F.col(name).cast("double")
+    target = rows.where(usable & (F.col("life_expectancy") == F.lit("")))
+    return target.select("row_id", "country", "year", predicted.alias("predicted"))
 
 
 def status_model(train: DataFrame):
@@ -61,7 +83,7 @@ def status_model(train: DataFrame):
     imputer = Imputer(inputCols=STATUS_FEATURES, outputCols=[f"{c}_f" for c in STATUS_FEATURES])
     assembler = VectorAssembler(inputCols=[f"{c}_f" for c in STATUS_FEATURES], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
     return Pipeline(stages=[imputer, assembler, scaler, lr]).fit(train)
 
 
@@ -75,8 +97,15 @@ def labelled_status_rows(clean: DataFrame) -> DataFrame:
 def status_predictions(clean: DataFrame) -> DataFrame:
     """Predicted status for rows whose status is still ``''`` after cleaning."""
     rows = _panel(clean).withColumns({c: F.col(c).cast("double") for c in STATUS_FEATURES})
-    model = status_model(labelled_status_rows(clean))
     blanks = rows.where(F.col("status") == F.lit(""))
+    if blanks.isEmpty():
+        # nothing left to predict: skip the fit, keep the output columns
+        return blanks.select(
+            "row_id", "country", "year",
+            F.lit(None).cast("string").alias("predicted_status"),
+            F.lit(None).cast("double").alias("developed_probability"),
+        )
+    model = status_model(labelled_status_rows(clean))
     scored = model.transform(blanks)
     p = vector_to_array(F.col("probability"))[1]
     return scored.select(
