@@ -317,3 +317,121 @@ ORDERED = {
 }
 # Queries whose values are estimates: compared by their own bounds, not equality.
 APPROXIMATE = {"approx_cities_per_state"}
+
+
+def _half_even_tenths(num: str, den: str) -> str:
+    """Text of ``num / den`` tenths rounded half to even, written with one decimal."""
+    q = f"(({num}) // ({den}))"
+    r = f"(({num}) - {q} * ({den}))"
+    t = f"({q} + CASE WHEN 2 * {r} > ({den}) OR (2 * {r} = ({den}) AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+    return f"(CAST({t} // 10 AS VARCHAR) || '.' || CAST({t} % 10 AS VARCHAR))"
+
+
+_PROFILE_TEXT = ["state_name", "state_ab", "county", "city", "place", "type", "primary"]
+_PROFILE_COLUMNS = [
+    "row_id", "id", "state_code", "state_name", "state_ab", "county", "city", "place", "type", "primary",
+    "zip_code", "area_code", "aland", "awater", "lat", "lon",
+]
+
+
+def _profile_sql() -> str:
+    parts = []
+    for c in _PROFILE_COLUMNS:
+        q = f'"{c}"'
+        blanks = f"count(*) FILTER (WHERE {q} = '')" if c in _PROFILE_TEXT else "0"
+        zeros = "0" if c in _PROFILE_TEXT else f"count(*) FILTER (WHERE {q} = 0)"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({q}) AS nulls, "
+            f"CAST({blanks} AS BIGINT) AS blanks, CAST({zeros} AS BIGINT) AS zeros, "
+            f"count(DISTINCT {q}) AS distinct_values FROM household_income"
+        )
+    return " UNION ALL ".join(parts)
+
+
+_ROUNDS_RAW_PARSED = f"(SELECT *, {ROUNDS_PARSED} AS pd FROM golf_rounds)"
+_BAD_FLAG = "((fairway_hit IS NOT NULL AND fairway_hit NOT IN ('Y', 'N')) OR (gir IS NOT NULL AND gir NOT IN ('Y', 'N')))"
+
+REFERENCE_SQL.update({
+    "income_column_profile": _profile_sql(),
+    "income_clean_changes": f"""
+        WITH {INCOME_CLEAN_CTE}, pairs AS (
+          SELECT c.state_name AS new_state, r.state_name AS old_state, c.place AS new_place, r.place AS old_place,
+                 c.type AS new_type, r.type AS old_type
+          FROM clean c JOIN household_income r USING (row_id))
+        SELECT 'duplicate_removed' AS rule, (SELECT count(*) FROM household_income) - (SELECT count(*) FROM clean) AS rows
+        UNION ALL SELECT 'state_georia', count(*) FROM pairs WHERE new_state = 'Georgia' AND old_state IS DISTINCT FROM 'Georgia'
+        UNION ALL SELECT 'state_alabama', count(*) FROM pairs WHERE new_state = 'Alabama' AND old_state IS DISTINCT FROM 'Alabama'
+        UNION ALL SELECT 'place_autaugaville', count(*) FROM pairs WHERE new_place IS DISTINCT FROM old_place
+        UNION ALL SELECT 'type_borough', count(*) FROM pairs WHERE new_type IS DISTINCT FROM old_type""",
+    "life_clean_changes": f"""
+        WITH {LIFE_CLEAN_CTE}, pairs AS (
+          SELECT c.status AS new_status, r.status AS old_status, c.life_expectancy AS new_life, r.life_expectancy AS old_life
+          FROM clean c JOIN life_expectancy r USING (row_id))
+        SELECT 'duplicate_removed' AS rule, (SELECT count(*) FROM life_expectancy) - (SELECT count(*) FROM clean) AS rows
+        UNION ALL SELECT 'status_developing', count(*) FROM pairs WHERE old_status = '' AND new_status = 'Developing'
+        UNION ALL SELECT 'status_developed', count(*) FROM pairs WHERE old_status = '' AND new_status = 'Developed'
+        UNION ALL SELECT 'life_filled', count(*) FROM pairs WHERE old_life = '' AND new_life <> ''""",
+    "rounds_clean_changes": f"""
+        WITH {ROUNDS_CLEAN_CTE}, raw AS {_ROUNDS_RAW_PARSED}
+        SELECT 'course_renamed' AS rule, count(*) FILTER (WHERE {_fold('course')} = {_fold("'Upchurch River Valley (Soth)'")}
+                 AND course <> 'Upchurch River Valley (South)') AS rows FROM raw
+        UNION ALL SELECT 'date_unparseable', count(*) FILTER (WHERE pd IS NULL) FROM raw
+        UNION ALL SELECT 'date_2027_fixed', count(*) FILTER (WHERE pd = DATE '2027-10-12') FROM raw
+        UNION ALL SELECT 'hole_33_fixed', count(*) FILTER (WHERE hole = 33) FROM raw
+        UNION ALL SELECT 'fairway_m_fixed', count(*) FILTER (WHERE {_fold('fairway_hit')} = 'm') FROM raw
+        UNION ALL SELECT 'gir_m_fixed', count(*) FILTER (WHERE {_fold('gir')} = 'm') FROM raw
+        UNION ALL SELECT 'fairway_blank_nulled', count(*) FILTER (WHERE fairway_hit = '') FROM raw
+        UNION ALL SELECT 'putts_5_fixed', count(*) FILTER (WHERE putts = 5) FROM raw
+        UNION ALL SELECT 'duplicate_removed', (SELECT count(*) FROM golf_rounds) - (SELECT count(*) FROM rounds)""",
+    "life_interpolation_preview": f"""
+        WITH {LIFE_CLEAN_CTE}
+        SELECT k.country, k.year, k.life_expectancy, x.life_expectancy AS next_value, p.life_expectancy AS prev_value,
+          CASE WHEN tp.v10 IS NOT NULL AND tx.v10 IS NOT NULL THEN
+            CAST(((tp.v10 + tx.v10) // 2 + CASE WHEN (tp.v10 + tx.v10) % 2 = 1 AND ((tp.v10 + tx.v10) // 2) % 2 = 1 THEN 1 ELSE 0 END) AS DOUBLE) / 10
+          END AS proposed
+        FROM keyed k
+        JOIN keyed x ON {_fold('x.country')} = {_fold('k.country')} AND x.year = k.year + 1
+        JOIN keyed p ON {_fold('p.country')} = {_fold('k.country')} AND p.year = k.year - 1
+        JOIN tenths tx ON tx.fc = {_fold('k.country')} AND tx.year = k.year + 1
+        JOIN tenths tp ON tp.fc = {_fold('k.country')} AND tp.year = k.year - 1
+        WHERE k.life_expectancy = ''""",
+    "rounds_bad_dates": f"""
+        SELECT * EXCLUDE (pd), pd AS parsed_date FROM {_ROUNDS_RAW_PARSED}
+        WHERE pd < DATE '2024-01-01' OR pd > current_date""",
+    "rounds_audit_findings": f"""
+        SELECT 'bad_hole' AS rule, * EXCLUDE (pd) FROM {_ROUNDS_RAW_PARSED} WHERE hole < 1 OR hole > 18
+        UNION ALL SELECT 'bad_putts', * EXCLUDE (pd) FROM {_ROUNDS_RAW_PARSED} WHERE putts < 0 OR putts > 4
+        UNION ALL SELECT 'unparseable_date', * EXCLUDE (pd) FROM {_ROUNDS_RAW_PARSED} WHERE pd IS NULL
+        UNION ALL SELECT 'bad_date', * EXCLUDE (pd) FROM {_ROUNDS_RAW_PARSED} WHERE pd < DATE '2024-01-01' OR pd > current_date
+        UNION ALL SELECT 'bad_flag', * EXCLUDE (pd) FROM {_ROUNDS_RAW_PARSED} WHERE {_BAD_FLAG}""",
+    "life_gdp_correlation": f"""
+        WITH {LIFE_CLEAN_CTE}, per_country AS (
+          SELECT * FROM (
+            SELECT min(country) AS country, {_rmean('life', 2, 'half_even', 4)} AS avg_life, {_rmean('gdp', 2)} AS avg_gdp
+            FROM panel GROUP BY {_fold('country')}) WHERE avg_life > 0 AND avg_gdp > 0)
+        SELECT count(*) AS countries,
+          CASE WHEN count(*) >= 2 AND stddev_pop(avg_life) > 0 AND stddev_pop(avg_gdp) > 0 THEN corr(avg_life, avg_gdp) END AS correlation
+        FROM per_country""",
+    "life_linear_interpolation": f"""
+        WITH {LIFE_CLEAN_CTE},
+        nums AS (
+          SELECT *, CAST(TRY_CAST(life_expectancy AS DECIMAL(30,1)) * 10 AS BIGINT) AS v10
+          FROM clean WHERE country IS NOT NULL AND year IS NOT NULL),
+        framed AS (
+          SELECT *,
+            last_value(CASE WHEN v10 IS NOT NULL THEN year END IGNORE NULLS) OVER before_w AS ya,
+            last_value(v10 IGNORE NULLS) OVER before_w AS va,
+            first_value(CASE WHEN v10 IS NOT NULL THEN year END IGNORE NULLS) OVER after_w AS yb,
+            first_value(v10 IGNORE NULLS) OVER after_w AS vb
+          FROM nums
+          WINDOW before_w AS (PARTITION BY {_fold('country')} ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                 after_w AS (PARTITION BY {_fold('country')} ORDER BY year ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+        SELECT row_id, country, year, status,
+          CASE WHEN life_expectancy = '' AND ya IS NOT NULL AND yb IS NOT NULL
+               THEN {_half_even_tenths('va * (yb - ya) + (vb - va) * (year - ya)', 'yb - ya')}
+               ELSE life_expectancy END AS life_expectancy,
+          adult_mortality, infant_deaths, under_five_deaths, bmi, gdp, schooling
+        FROM framed
+        UNION ALL
+        SELECT * FROM clean WHERE country IS NULL OR year IS NULL""",
+})
