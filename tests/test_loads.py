@@ -120,3 +120,21 @@ def test_incremental_report_equals_batch_report(spark):
     table, _, report, courses = _run(spark, files_per_batch=1)
     batch = golf.score_to_par(table, courses)
     assert [tuple(r) for r in report.collect()] == [tuple(r) for r in batch.collect()]
+
+
+def test_scheduled_snapshots_write_whole_loads(spark, sf0001):
+    import time
+
+    root = tempfile.mkdtemp(prefix="schedule-")
+    source = f"{sf0001}/household_income.parquet"
+    query = snapshots.schedule_snapshots(spark, source, f"{root}/history", f"{root}/chk", every="2 seconds")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and len(query.recentProgress) < 3:
+            time.sleep(1)
+    finally:
+        query.stop()
+    hist = snapshots.read_history(spark, f"{root}/history")
+    per_load = [r["count"] for r in hist.groupBy("time_stamp").count().collect()]
+    expected = snapshots.clean_income_snapshot(spark.read.parquet(source), "2026-01-01 00:00:00").count()
+    assert per_load and set(per_load) == {expected}
