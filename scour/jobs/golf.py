@@ -113,3 +113,8 @@ def score_by_par(spark: SparkSession, root: str) -> DataFrame:
 
 def course_hit_rates(spark: SparkSession, root: str) -> DataFrame:
     return plan.course_hit_rates(_clean(spark, root))
+
+
+def score_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Eagles, birdies, pars, bogeys and worse per par over cleaned rounds."""
+    return plan.score_type_counts(_clean(spark, root), _t(spark, root).golf_courses)

@@ -141,3 +141,8 @@ def status_classifier(spark: SparkSession, root: str) -> DataFrame:
     return modeling.status_predictions(_clean(spark, root))
 
 
+
+
+def life_status_switches(spark: SparkSession, root: str) -> DataFrame:
+    """Countries whose development status changes between years, with the year of change."""
+    return plan.status_switches(_clean(spark, root))

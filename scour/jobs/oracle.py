@@ -435,3 +435,22 @@ REFERENCE_SQL.update({
         UNION ALL
         SELECT * FROM clean WHERE country IS NULL OR year IS NULL""",
 })
+
+REFERENCE_SQL.update({
+    "score_type_counts": f"""
+        WITH {ROUNDS_CLEAN_CTE}
+        SELECT par, count(*) AS holes,
+          count(*) FILTER (WHERE score - par <= -2) AS eagles_or_better,
+          count(*) FILTER (WHERE score - par = -1) AS birdies,
+          count(*) FILTER (WHERE score - par = 0) AS pars,
+          count(*) FILTER (WHERE score - par = 1) AS bogeys,
+          count(*) FILTER (WHERE score - par >= 2) AS double_bogeys_or_worse
+        FROM matched WHERE score IS NOT NULL GROUP BY par ORDER BY par NULLS FIRST""",
+    "life_status_switches": f"""
+        WITH {LIFE_CLEAN_CTE}, s AS (
+          SELECT min(country) OVER (PARTITION BY {_fold('country')}) AS country, year,
+                 lag(status) OVER (PARTITION BY {_fold('country')} ORDER BY year) AS from_status, status AS to_status
+          FROM panel WHERE status <> '')
+        SELECT * FROM s WHERE from_status IS NOT NULL AND {_fold('from_status')} <> {_fold('to_status')}""",
+})
+ORDERED.add("score_type_counts")

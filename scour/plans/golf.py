@@ -277,3 +277,23 @@ def dedup_key_counts(raw: DataFrame) -> DataFrame:
     return find_duplicate_keys(parsed, ["course", "hole", "date"], fold=("course",)).select(
         "course", "hole", "date", "count"
     )
+
+
+def score_type_counts(rounds: DataFrame, courses: DataFrame) -> DataFrame:
+    """Per par: how many scored holes were eagles or better, birdies, pars, bogeys, and
+    double bogeys or worse, over rounds joined to every matching course row."""
+    joined = rounds_with_par(rounds, courses).where(F.col("score").isNotNull())
+    diff = F.col("score") - F.col("par")
+
+    def n(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    out = joined.groupBy("par").agg(
+        F.count(F.lit(1)).alias("holes"),
+        n(diff <= -2).alias("eagles_or_better"),
+        n(diff == -1).alias("birdies"),
+        n(diff == 0).alias("pars"),
+        n(diff == 1).alias("bogeys"),
+        n(diff >= 2).alias("double_bogeys_or_worse"),
+    )
+    return out.orderBy(F.col("par").asc_nulls_first())

@@ -209,3 +209,19 @@ def mixed_status_countries(raw: DataFrame) -> DataFrame:
 def developing_countries(raw: DataFrame) -> DataFrame:
     rows = raw.where(F.col("country").isNotNull() & text_equals("status", "Developing"))
     return rows.select("country").distinct()
+
+
+def status_switches(clean: DataFrame) -> DataFrame:
+    """Each change of development status between a country's consecutive panel years.
+
+    Blank statuses are skipped, so a switch is reported in the first year of the new
+    status after the last year of the old one. Countries compare ignoring case and
+    accents and are labelled by their smallest spelling.
+    """
+    rows = clean.where(_keyed(clean) & (F.col("status") != F.lit(""))).withColumn("_k", folded("country"))
+    w = Window.partitionBy("_k").orderBy("year")
+    label = F.min("country").over(Window.partitionBy("_k"))
+    prev = F.lag("status").over(w)
+    stepped = rows.select(label.alias("country"), "year", prev.alias("from_status"), F.col("status").alias("to_status"))
+    changed = folded("from_status") != folded("to_status")
+    return stepped.where(F.col("from_status").isNotNull() & changed)
