@@ -11,6 +11,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
@@ -32,6 +34,56 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def create_table(spark: SparkSession, path: str, schema, if_not_exists: bool = True) -> DataFrame:
+    """Create an empty Parquet table with ``schema`` at ``path``; keep one that exists."""
+    try:
+        existing = spark.read.parquet(path)
+    except AnalysisException:
+        existing = None
+    if existing is not None:
+        if not if_not_exists:
+            raise FileExistsError(path)
+        return existing
+    spark.createDataFrame([], schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def append_stamped(df: DataFrame, path: str, load_ts, column: str = "time_stamp", partition: str = "load_epoch") -> None:
+    """Store ``df`` as one load stamped ``load_ts``, in its own partition of ``path``.
+
+    All rows share one load time. Writing the same load time again replaces that
+    partition instead of appending a second copy.
+    """
+    from scour.streaming._time import load_epoch, ts_literal
+
+    stamped = df.withColumns({column: ts_literal(load_ts), partition: F.lit(load_epoch(load_ts))})
+    replace_partitions(stamped, path, [partition])
+
+
+def stage_query(df: DataFrame, name: str, materialize: bool = False) -> DataFrame:
+    """Hold a query result under a temporary view name for later steps.
+
+    A view is lazy; with ``materialize`` the result is checkpointed to the shared
+    checkpoint folder first, so it no longer depends on inputs that later steps change.
+    Drop it with ``spark.catalog.dropTempView(name)``.
+    """
+    staged = df.checkpoint() if materialize else df
+    staged.createOrReplaceTempView(name)
+    return staged
+
+
+def replace_contents(df: DataFrame, path: str, staging_path: str) -> DataFrame:
+    """Replace every row of the table at ``path`` with ``df``, which may read ``path``.
+
+    ``df`` is first written to ``staging_path``; the table is then overwritten from the
+    staged copy, so the overwrite never deletes data its own plan is still reading.
+    """
+    df.write.mode("errorifexists").parquet(staging_path)
+    spark = df.sparkSession
+    spark.read.parquet(staging_path).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay.
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scour.plans.income import clean_income_snapshot
-from scour.sources.sinks import replace_partitions
-from scour.streaming._time import UTC, load_epoch, ts_literal
+from scour.sources.sinks import append_stamped
+from scour.streaming._time import UTC, ts_literal
 
 PARTITION = "load_epoch"
 
@@ -32,8 +32,8 @@ def load_snapshot(source: DataFrame, history_path: str, load_ts) -> None:
     The history table is created by the first load; a load time run again replaces
     only its own partition.
     """
-    cleaned = clean_income_snapshot(source, ts_literal(load_ts))
-    replace_partitions(cleaned.withColumn(PARTITION, F.lit(load_epoch(load_ts))), history_path, [PARTITION])
+    cleaned = clean_income_snapshot(source, ts_literal(load_ts)).drop("time_stamp")
+    append_stamped(cleaned, history_path, load_ts, "time_stamp", PARTITION)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
