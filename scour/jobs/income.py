@@ -133,14 +133,19 @@ def approx_cities_per_state(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_income_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of mean income per state over matched statistics."""
-    q = F.percentile_approx("mean", [0.25, 0.5, 0.75], 10000)
-    out = group_folded(_detail(spark, root), ["state_name"], [F.count(F.lit(1)).alias("rows"), q.alias("_q")])
-    return out.select(
-        "state_name", "rows",
-        F.col("_q")[0].cast("bigint").alias("p25"),
-        F.col("_q")[1].cast("bigint").alias("p50"),
-        F.col("_q")[2].cast("bigint").alias("p75"),
+    # KLL sketches merge, so each spelling is sketched map-side and only the sketches
+    # move; k = 2000 keeps the rank error well under 1% of the rows.
+    sketch = Agg(
+        "_q",
+        {"sk": F.call_function("kll_sketch_agg_bigint", F.col("mean"), F.lit(2000))},
+        lambda p: F.call_function("kll_merge_agg_bigint", p("sk")),
     )
+    out = group_folded(_detail(spark, root), ["state_name"], [agg_rows("rows"), sketch])
+
+    def q(x):
+        return F.call_function("kll_sketch_get_quantile_bigint", F.col("_q"), F.lit(x)).cast("bigint")
+
+    return out.select("state_name", "rows", q(0.25).alias("p25"), q(0.5).alias("p50"), q(0.75).alias("p75"))
 
 
 # ---- cleaning -------------------------------------------------------------------------

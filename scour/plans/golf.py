@@ -153,18 +153,20 @@ def check_courses(courses: DataFrame) -> DataFrame:
 def course_hole_fanout(courses: DataFrame) -> DataFrame:
     """(course, hole) pairs held by several course rows: extra tees or repeated rows."""
     rows = courses.where(F.col("hole").isNotNull())
+    # one row per distinct course row (NULLs equal), with its number of copies
+    distinct_rows = rows.groupBy(*COURSE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     out = group_folded(
-        rows,
+        distinct_rows,
         ["course", "hole"],
         [
-            F.count(F.lit(1)).alias("row_count"),
+            F.sum("_copies").alias("row_count"),
             F.count_distinct("tee").alias("tees"),
-            F.count_distinct(F.struct(*[F.col(c) for c in COURSE_COLUMNS])).alias("_distinct"),
+            F.count(F.lit(1)).alias("_distinct"),
         ],
         fold=["course"],
     )
     out = out.where(F.col("row_count") > 1).select(
-        "course", "hole", "row_count", F.col("tees").cast("bigint"),
+        "course", "hole", F.col("row_count").cast("bigint"), F.col("tees").cast("bigint"),
         (F.col("row_count") - F.col("_distinct")).cast("bigint").alias("repeats"),
     )
     return out.orderBy(F.col("row_count").desc(), F.col("course").asc(), F.col("hole").asc())

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scour.functions.numbers import rounded_mean, to_decimal
+from scour.functions.numbers import rounded_mean, rounded_mean_from, scaled_units, to_decimal
 from scour.functions.text import folded, text_equals
 from scour.operators import impute
 from scour.operators._util import any_null
@@ -141,10 +141,21 @@ def life_by_gdp_band(clean: DataFrame, threshold: int = 1500) -> DataFrame:
 
 
 def life_by_status(clean: DataFrame) -> DataFrame:
+    """Distinct countries and the mean life expectancy per status.
+
+    Sums and counts are taken per (status, exact country) first -- a hash aggregate --
+    then per folded country, which also makes the distinct count a plain row count.
+    """
     rows = report_input(clean)
-    return rows.groupBy("status").agg(
-        F.count_distinct(folded("country")).alias("countries"),
-        rounded_mean("life", 1, "half_even", LIFE_SCALE).alias("avg_life"),
+    exact = rows.groupBy("status", "country").agg(
+        F.sum(scaled_units("life", LIFE_SCALE)).alias("_s"), F.count("life").alias("_n")
+    )
+    per_country = exact.groupBy("status", folded("country").alias("_k")).agg(
+        F.sum("_s").alias("_s"), F.sum("_n").alias("_n")
+    )
+    return per_country.groupBy("status").agg(
+        F.count(F.lit(1)).alias("countries"),
+        rounded_mean_from(F.sum("_s"), F.sum("_n"), 1, "half_even", LIFE_SCALE).alias("avg_life"),
     )
 
 

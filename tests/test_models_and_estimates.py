@@ -56,17 +56,52 @@ def test_status_classifier_no_worse_than_majority(spark, sf001):
     assert accuracy >= majority - 0.02
 
 
+def _rank_ok(sorted_values, value, q):
+    """Some position of ``value`` in the sorted group lies within 1% of rows of q * rows."""
+    import bisect
+
+    n = len(sorted_values)
+    lo = bisect.bisect_left(sorted_values, value)
+    hi = bisect.bisect_right(sorted_values, value)
+    if lo == hi:
+        return False
+    # one position of slack for small groups, where 1% of the rows is less than a row
+    target, slack = q * n, max(0.01 * n, 1.0)
+    return lo + 1 - slack <= target <= hi + slack
+
+
 def test_approx_estimates_within_bounds(spark, sf001):
-    raw = Tables(spark, sf001).household_income
-    exact = {r[0]: r[1] for r in raw.groupBy(F.collate("state_name", "UNICODE_CI_AI")).agg(F.count_distinct("city")).collect()}
-    got = income.approx_cities_per_state(spark, sf001).collect()
-    assert got
-    by_label = {r.state_name: r.approx_cities for r in got}
-    for label, n in by_label.items():
-        truth = [v for k, v in exact.items() if k == label][0] if label in exact else None
-        if truth is not None:
-            assert abs(n - truth) <= 0.1 * truth
-    quart = income.approx_income_quantiles_by_state(spark, sf001).collect()
-    assert all(r.p25 <= r.p50 <= r.p75 for r in quart)
-    med = life.approx_life_median_by_year(spark, sf001).collect()
-    assert len(med) == 16 and all(r.median_life > 0 for r in med)
+    from scour.plans import income as income_plan
+
+    t = Tables(spark, sf001)
+    raw = t.household_income
+    exact = {}
+    for r in raw.groupBy(F.collate("state_name", "UNICODE_CI_AI").alias("k")).agg(
+        F.min("state_name").alias("label"), F.count_distinct("city").alias("n")
+    ).collect():
+        exact[r.label] = r.n
+    for r in income.approx_cities_per_state(spark, sf001).collect():
+        assert abs(r.approx_cities - exact[r.state_name]) <= 0.1 * exact[r.state_name]
+
+    detail = income_plan.income_detail(income_plan.clean_income(raw), t.income_statistics)
+    by_label = {
+        r.label: sorted(r.means)
+        for r in detail.groupBy(F.collate("state_name", "UNICODE_CI_AI")).agg(
+            F.min("state_name").alias("label"), F.collect_list("mean").alias("means")
+        ).collect()
+    }
+    for r in income.approx_income_quantiles_by_state(spark, sf001).collect():
+        values = by_label[r.state_name]
+        assert r.rows == len(values)
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert _rank_ok(values, v, q)
+
+    clean = life_plan.clean_life(t.life_expectancy)
+    lives = {}
+    for r in life_plan.report_input(clean.where(F.col("country").isNotNull())).union(
+        life_plan.report_input(clean.where(F.col("country").isNull()).withColumn("country", F.lit("?")))
+    ).where(F.col("life") > 0).collect():
+        lives.setdefault(r.year, []).append(float(r.life))
+    for r in life.approx_life_median_by_year(spark, sf001).collect():
+        values = sorted(lives[r.year])
+        assert r.rows == len(values) and _rank_ok(values, r.median_life, 0.5)
