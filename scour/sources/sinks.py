@@ -103,9 +103,10 @@ _LOCAL_SCRATCH: dict[int, str] = {}
 def shared_scratch(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), one private folder is made per
-    Spark context and registered as its checkpoint directory, so ``checkpoint()`` works
-    either way.
+    A checkpoint directory set on the context instead is used as it is. Only when the
+    session names neither (a local test run) is one private folder made per Spark
+    context and registered as its checkpoint directory, so ``checkpoint()`` works either
+    way.
     """
     sc = spark.sparkContext
     conf = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -113,11 +114,13 @@ def shared_scratch(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(conf)
         return conf
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     key = id(sc)
     if key not in _LOCAL_SCRATCH:
         root = tempfile.mkdtemp(prefix="scour-")
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
         _LOCAL_SCRATCH[key] = root
     return _LOCAL_SCRATCH[key]
 
