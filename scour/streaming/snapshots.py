@@ -26,12 +26,15 @@ from scour.streaming._time import UTC, ts_literal
 PARTITION = "load_epoch"
 
 
-def load_snapshot(source: DataFrame, history_path: str, load_ts) -> None:
+def load_snapshot(source: DataFrame, history_path: str, load_ts=None) -> None:
     """Clean one full copy of ``source`` stamped ``load_ts`` into its own partition.
 
     The history table is created by the first load; a load time run again replaces
-    only its own partition.
+    only its own partition. Without ``load_ts`` the clock is read once, to the second,
+    so every row of the load carries the same time.
     """
+    if load_ts is None:
+        load_ts = dt.datetime.now(UTC).replace(microsecond=0)
     cleaned = clean_income_snapshot(source, ts_literal(load_ts)).drop("time_stamp")
     append_stamped(cleaned, history_path, load_ts, "time_stamp", PARTITION)
 

@@ -36,22 +36,22 @@ def test_snapshot_rerun_replaces_only_its_load(spark, sf0001):
 ARRIVAL_SCHEMA = (
     "course string, date string, hole int, score int, fairway_hit string, gir string, putts int, arrived_at timestamp"
 )
-W1 = dt.datetime(2026, 1, 5, 5, 0, tzinfo=UTC)
-W2 = dt.datetime(2026, 1, 12, 5, 0, tzinfo=UTC)
-W3 = dt.datetime(2026, 1, 19, 5, 0, tzinfo=UTC)
+WEEK_1 = dt.datetime(2026, 1, 5, 5, 0, tzinfo=UTC)
+WEEK_2 = dt.datetime(2026, 1, 12, 5, 0, tzinfo=UTC)
+WEEK_3 = dt.datetime(2026, 1, 19, 5, 0, tzinfo=UTC)
 
 # Made-up scores: (course, date, hole, score, fairway, gir, putts, arrival)
 BASE = [("North", "01/12/2025", 1, 5, "Y", "N", 2)]
 LANDED = [
-    [("North", "01/12/2025", 1, 6, "Y", "Y", 1, W1),      # key already in the base load
-     ("North", "02/01/2026", 1, 4, "y", "N", 2, W1),
-     ("north", "2/1/2026", 1, 3, "N", "N", 7, W1),        # same key in the same arrival
-     ("North", None, 2, 3, "", "Y", 1, W1),               # NULL date: always appended
-     ("North", None, 2, 3, "", "Y", 1, W1)],
-    [("North", "02/01/2026", 1, 9, "N", "n", 5, W2),      # key arrived a week earlier
-     ("North", "09/01/2026", 2, 3, "M", "Y", 2, W2)],
-    [("North", "09/01/2026", 2, 4, "Y", "Y", 1, W3),
-     ("Nörth", "16/01/2026", 3, 5, "N", "N", 2, W3)],
+    [("North", "01/12/2025", 1, 6, "Y", "Y", 1, WEEK_1),      # key already in the base load
+     ("North", "02/01/2026", 1, 4, "y", "N", 2, WEEK_1),
+     ("north", "2/1/2026", 1, 3, "N", "N", 7, WEEK_1),        # same key in the same arrival
+     ("North", None, 2, 3, "", "Y", 1, WEEK_1),               # NULL date: always appended
+     ("North", None, 2, 3, "", "Y", 1, WEEK_1)],
+    [("North", "02/01/2026", 1, 9, "N", "n", 5, WEEK_2),      # key arrived a week earlier
+     ("North", "09/01/2026", 2, 3, "M", "Y", 2, WEEK_2)],
+    [("North", "09/01/2026", 2, 4, "Y", "Y", 1, WEEK_3),
+     ("Nörth", "16/01/2026", 3, 5, "N", "N", 2, WEEK_3)],
 ]
 COURSES = [("North", 1, 4, 350, "Yellow"), ("North", 2, 3, 150, "Yellow"), ("North", 2, 3, 150, "White"),
            ("North", 3, 5, 500, "Yellow")]
@@ -104,7 +104,7 @@ def test_weekly_load_appends_new_keys_once(spark):
         ("Nörth", "2026-01-16", 3, 5, 2, "N", "N"),
     ])
     got = {r.arrived_at.replace(tzinfo=UTC): tuple(r)[1:] for r in summary.collect()}
-    assert got == {W1: (5, 4, 1, 3), W2: (2, 2, 1, 1), W3: (2, 2, 1, 1)}
+    assert got == {WEEK_1: (5, 4, 1, 3), WEEK_2: (2, 2, 1, 1), WEEK_3: (2, 2, 1, 1)}
 
 
 @pytest.mark.parametrize("mode", ["one_per_batch", "replay", "restart"])
