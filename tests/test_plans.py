@@ -51,3 +51,22 @@ def test_panel_cleaning_shuffles_twice(spark, sf001):
     executed = df._jdf.queryExecution().executedPlan().toString()
     # one shuffle for the (trimmed) dedup, one shared by the status and neighbour windows
     assert executed.count("Exchange hashpartitioning") == 2
+
+
+def test_collated_groups_pre_aggregate_by_exact_spelling(spark, sf001):
+    text = plan_text(income.highest_income_states(spark, sf001))
+    # the exact spelling is hash-aggregated before the collated, sort-based step
+    assert "HashAggregate(keys=[state_name#" in text
+    assert text.index("SortAggregate") < text.index("HashAggregate(keys=[state_name#")
+
+
+def test_join_input_keeps_its_partitioning(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(income.income_detail(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # locations are shuffled once, by the dedup; the join reuses that partitioning
+    assert text.count("Exchange hashpartitioning(id#") == 1
+    assert text.count("Exchange hashpartitioning(_stats_id#") == 1
+    assert "SortMergeJoin" in text and "Union" not in text
