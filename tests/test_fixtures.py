@@ -202,3 +202,17 @@ def test_audit_rules(scores):
     assert [f for f in findings if f[0] == "bad_putts"] == [("bad_putts", 1), ("bad_putts", 33)]
     # the blank fairway flag of hole 2 is neither Y nor N
     assert [f for f in findings if f[0] == "bad_flag"] == [("bad_flag", 1), ("bad_flag", 2), ("bad_flag", 33)]
+
+
+def test_header_bom_is_removed(spark, sf001):
+    from scour.jobs import income as jobs
+    from scour.operators.repair import MISDECODED_BOM, strip_header_bom
+
+    # made-up header: the id column name carries a byte-order mark read as Latin-1
+    df = spark.createDataFrame([(1, "x", 5, 4, 1, 1.0)], STATS_SCHEMA).withColumnRenamed("id", MISDECODED_BOM + "id")
+    fixed = strip_header_bom(df)
+    assert fixed.columns == ["id", "state_name", "mean", "median", "stdev", "sum_w"]
+    assert fixed.collect() == df.collect()
+    out = jobs.stats_header_fix(spark, sf001)
+    raw = spark.read.parquet(f"{sf001}/income_statistics.parquet")
+    assert out.columns == raw.columns and out.count() == raw.count()
