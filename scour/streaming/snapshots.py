@@ -75,3 +75,35 @@ def schedule_snapshots(
         .trigger(processingTime=every)
         .start()
     )
+
+
+SNAPSHOT_TEXT_COLUMNS = ["state_name", "county", "city", "place", "type"]
+
+
+def snapshot_changes(history: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per load of the history: rows removed as repeated ids, and rows each
+    standardised column changed, comparing every kept row with its raw row by ``row_id``.
+
+    The loads are compared with the raw table in one join on ``row_id``; the per-load
+    counts are one aggregate, and the removed rows are the raw row count (one count
+    action) minus the rows kept, per load.
+    """
+    old = raw.select("row_id", *[F.col(c).alias(f"_old_{c}") for c in SNAPSHOT_TEXT_COLUMNS])
+    joined = history.select("row_id", "time_stamp", *SNAPSHOT_TEXT_COLUMNS).join(old, "row_id")
+    changed = [
+        F.sum(F.when(~F.col(c).eqNullSafe(F.col(f"_old_{c}")), 1).otherwise(0)).cast("bigint").alias(f"{c}_changed")
+        for c in SNAPSHOT_TEXT_COLUMNS
+    ]
+    per_load = joined.groupBy("time_stamp").agg(F.count(F.lit(1)).alias("_kept"), *changed)
+    raw_rows = raw.count()
+    rules = ["duplicate_removed", *[f"{c}_changed" for c in SNAPSHOT_TEXT_COLUMNS]]
+    stacked = per_load.select(
+        "time_stamp",
+        F.explode(
+            F.array(
+                F.struct(F.lit("duplicate_removed").alias("rule"), (F.lit(raw_rows) - F.col("_kept")).cast("bigint").alias("rows")),
+                *[F.struct(F.lit(r).alias("rule"), F.col(r).alias("rows")) for r in rules[1:]],
+            )
+        ).alias("x"),
+    )
+    return stacked.select("time_stamp", "x.rule", "x.rows")
