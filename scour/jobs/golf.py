@@ -36,14 +36,17 @@ def courses_check(spark: SparkSession, root: str, out_path: str | None = None) -
 
 
 def course_hole_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Course and hole pairs held by several course rows (extra tees or repeated rows)."""
     return plan.course_hole_fanout(_t(spark, root).golf_courses)
 
 
 def length_by_course(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hole length per course, shortest first."""
     return plan.length_by_course(_t(spark, root).golf_courses)
 
 
 def length_by_par(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hole length per par value."""
     return plan.length_by_par(_t(spark, root).golf_courses)
 
 
@@ -51,36 +54,44 @@ def length_by_par(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rounds_bad_holes(spark: SparkSession, root: str) -> DataFrame:
+    """Raw score rows whose hole lies outside 1-18."""
     return audit.find_out_of_range(_t(spark, root).golf_rounds, "hole", *plan.HOLE_RANGE)
 
 
 def rounds_bad_putts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw score rows whose putts lie outside 0-4."""
     return audit.find_out_of_range(_t(spark, root).golf_rounds, "putts", *plan.PUTT_RANGE)
 
 
 def rounds_bad_dates(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Raw score rows dated before the start of records or after the run date."""
     parsed = plan.with_parsed_date(_t(spark, root).golf_rounds)
     return audit.find_bad_dates(parsed, "parsed_date", plan.RECORDS_START, _as_of(as_of))
 
 
 def rounds_unparseable_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Raw score rows whose date text does not read as a date."""
     parsed = plan.with_parsed_date(_t(spark, root).golf_rounds, "_parsed")
     return parsed.where(F.col("_parsed").isNull()).drop("_parsed")
 
 
 def rounds_flag_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct values of the fairway-hit and green-in-regulation flags."""
     return plan.flag_values(_t(spark, root).golf_rounds)
 
 
 def rounds_audit_findings(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Every rule violation of the raw scores, one row per row and rule."""
     return plan.audit_findings(_t(spark, root).golf_rounds, _as_of(as_of))
 
 
 def rounds_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Course, hole and date combinations recorded more than once."""
     return plan.dedup_key_counts(_t(spark, root).golf_rounds)
 
 
 def rounds_unknown_courses(spark: SparkSession, root: str) -> DataFrame:
+    """Course names in scores and arrivals that match no course row, with row counts."""
     t = _t(spark, root)
     return plan.unknown_courses({"rounds": t.golf_rounds, "arrivals": t.round_arrivals}, t.golf_courses)
 
@@ -97,6 +108,7 @@ def rounds_clean(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 
 def rounds_clean_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each rule of the rounds cleaning changed, and rows the dedup removed."""
     return plan.rounds_clean_changes(_t(spark, root).golf_rounds)
 
 
@@ -104,14 +116,17 @@ def rounds_clean_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_to_par(spark: SparkSession, root: str) -> DataFrame:
+    """Strokes over par per course and date of the cleaned rounds, newest first."""
     return plan.score_to_par(_clean(spark, root), _t(spark, root).golf_courses)
 
 
 def score_by_par(spark: SparkSession, root: str) -> DataFrame:
+    """Mean score per par over cleaned rounds joined to the courses."""
     return plan.score_by_par(_clean(spark, root), _t(spark, root).golf_courses)
 
 
 def course_hit_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Fairway and green-in-regulation rates and mean putts per course."""
     return plan.course_hit_rates(_clean(spark, root))
 
 

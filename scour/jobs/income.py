@@ -122,7 +122,7 @@ def city_spelling_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_cities_per_state(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct cities per state (HyperLogLog++, mergeable map-side)."""
+    """Approximate distinct cities per state, from HyperLogLog sketches merged per state."""
     sketch = Agg(
         "approx_cities",
         {"sk": F.hll_sketch_agg("city", 12)},
@@ -173,30 +173,37 @@ def stats_header_fix(spark: SparkSession, root: str, out_path: str | None = None
 
 
 def top_states_by_land(spark: SparkSession, root: str) -> DataFrame:
+    """Ten states with the most land area, with their water area, over cleaned locations."""
     return plan.top_states_by_land(_clean(spark, root))
 
 
 def top_states_by_water(spark: SparkSession, root: str) -> DataFrame:
+    """Ten states with the most water area, with their land area, over cleaned locations."""
     return plan.top_states_by_water(_clean(spark, root))
 
 
 def income_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned locations joined with their income statistics rows that hold data (mean not 0)."""
     return _detail(spark, root)
 
 
 def lowest_income_states(spark: SparkSession, root: str) -> DataFrame:
+    """Five states with the lowest mean household income, with their mean median income."""
     return plan.lowest_income_states(_detail(spark, root))
 
 
 def highest_income_states(spark: SparkSession, root: str) -> DataFrame:
+    """Ten states with the highest mean household income, with their mean median income."""
     return plan.highest_income_states(_detail(spark, root))
 
 
 def income_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and mean incomes per location type with more than 100 matched rows."""
     return plan.income_by_type(_detail(spark, root))
 
 
 def income_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Mean household income per state and city, highest first, zero means included."""
     return plan.income_by_city(_joinable(spark, root), _stats(spark, root))
 
 

@@ -36,31 +36,38 @@ def life_surplus_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def life_blank_status(spark: SparkSession, root: str) -> DataFrame:
+    """Raw panel rows whose status is exactly ''."""
     return audit.find_blank(_raw(spark, root), "status")
 
 
 def life_blank_expectancy(spark: SparkSession, root: str) -> DataFrame:
+    """Raw panel rows whose life expectancy is exactly ''."""
     return audit.find_blank(_raw(spark, root), "life_expectancy").select("row_id", "country", "year", "life_expectancy")
 
 
 def life_status_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct non-blank status values of the raw panel."""
     raw = _raw(spark, root)
     return audit.distinct_values(raw, "status", F.col("status") != F.lit(""))
 
 
 def developing_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Countries with at least one row whose status is Developing."""
     return plan.developing_countries(_raw(spark, root))
 
 
 def life_interpolation_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Each blank life expectancy beside its neighbouring years' values and their mean."""
     return plan.interpolation_preview(_raw(spark, root))
 
 
 def life_year_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Years missing inside each country's run of years."""
     return plan.year_gaps(_raw(spark, root))
 
 
 def life_mixed_status_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Countries with both Developing and Developed rows, with the count of each."""
     return plan.mixed_status_countries(_raw(spark, root))
 
 
@@ -73,6 +80,7 @@ def life_clean(spark: SparkSession, root: str, out_path: str | None = None) -> D
 
 
 def life_clean_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed, statuses filled and life expectancies filled by the panel cleaning."""
     return plan.life_clean_changes(_raw(spark, root))
 
 
@@ -87,34 +95,42 @@ def life_linear_interpolation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def life_range_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest and highest life expectancy per country and their spread, largest first."""
     return plan.life_range_by_country(_clean(spark, root))
 
 
 def life_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Mean life expectancy per year over rows with a non-zero value."""
     return plan.life_by_year(_clean(spark, root))
 
 
 def life_vs_gdp(spark: SparkSession, root: str) -> DataFrame:
+    """Mean life expectancy and mean GDP per country where both are positive."""
     return plan.life_vs_gdp(_clean(spark, root))
 
 
 def life_gdp_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of the per-country mean life expectancy and mean GDP."""
     return plan.life_gdp_correlation(_clean(spark, root))
 
 
 def life_by_gdp_band(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts and mean life expectancy for GDP at or above, and at or below, 1500."""
     return plan.life_by_gdp_band(_clean(spark, root))
 
 
 def life_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct countries and mean life expectancy per development status."""
     return plan.life_by_status(_clean(spark, root))
 
 
 def life_vs_bmi(spark: SparkSession, root: str) -> DataFrame:
+    """Mean life expectancy and mean BMI per country where both are positive, highest BMI first."""
     return plan.life_vs_bmi(_clean(spark, root))
 
 
 def cumulative_mortality(spark: SparkSession, root: str) -> DataFrame:
+    """Every country-year with its running total of adult mortality."""
     return plan.cumulative_mortality(_clean(spark, root))
 
 
