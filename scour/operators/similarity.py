@@ -118,7 +118,9 @@ def connected_components(edges: DataFrame, groups, max_rounds: int = 100, checkp
             (F.col("proposal") < F.col("label")).alias("_changed"),
         )
         updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
-        changed = updated.where(F.col("_changed")).limit(1).count()
+        # a full count materialises every partition of this round before the previous
+        # round is released
+        changed = updated.where(F.col("_changed")).count()
         if previous is not None:
             previous.unpersist()
         previous = updated
