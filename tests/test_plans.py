@@ -70,3 +70,22 @@ def test_join_input_keeps_its_partitioning(spark, sf001):
     assert text.count("Exchange hashpartitioning(id#") == 1
     assert text.count("Exchange hashpartitioning(_stats_id#") == 1
     assert "SortMergeJoin" in text and "Union" not in text
+
+
+def test_every_job_stays_in_the_jvm_and_never_pairs_blindly(spark, sf0001):
+    from scour.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert len(jobs) > 60
+    for name, job in sorted(jobs.items()):
+        text = plan_text(job(spark, sf0001))
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in text, (name, bad)
+
+
+def test_command_line_lists_jobs(capsys):
+    from scour.__main__ import main
+
+    assert main(["list"]) == 0
+    out = capsys.readouterr().out
+    assert "highest_income_states" in out and "rounds_clean" in out
