@@ -72,15 +72,36 @@ def test_join_input_keeps_its_partitioning(spark, sf001):
     assert "SortMergeJoin" in text and "Union" not in text
 
 
+def unpartitioned_windows(df):
+    """Names of Window nodes in the optimised plan that have no partition spec."""
+    found, stack = [], [df._jdf.queryExecution().optimizedPlan()]
+    while stack:
+        node = stack.pop()
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            found.append(node.toString())
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return found
+
+
 def test_every_job_stays_in_the_jvm_and_never_pairs_blindly(spark, sf0001):
     from scour.__main__ import available_jobs
 
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # the check does see a window over the whole table
+    whole = spark.range(3).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert unpartitioned_windows(whole)
     jobs = available_jobs()
     assert len(jobs) > 60
     for name, job in sorted(jobs.items()):
-        text = plan_text(job(spark, sf0001))
+        df = job(spark, sf0001)
+        text = plan_text(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in text, (name, bad)
+        # a window without a partition spec would pull the whole table into one task
+        assert unpartitioned_windows(df) == [], name
 
 
 def test_command_line_lists_jobs(capsys):
