@@ -81,3 +81,8 @@ def test_split_numbering_equals_plain_numbering(spark, sf001):
     w = Window.partitionBy(F.collate("country", "UNICODE_CI_AI"), "year").orderBy("row_id")
     plain = mixed.where("country IS NOT NULL AND year IS NOT NULL").withColumn("row_num", F.row_number().over(w))
     assert same_bag(split.select("row_id", "row_num").collect(), plain.select("row_id", "row_num").collect())
+
+
+def test_rounds_clean_is_idempotent(spark, sf001):
+    once = golf.clean_rounds(Tables(spark, sf001).golf_rounds)
+    assert same_bag(golf.clean_rounds(once).collect(), once.collect())
