@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.llm import chat, language, secrets
+from scour.llm import chat, fingerprints, language, mixing, secrets
 from scour.sources.tables import Tables
 
 
@@ -40,3 +40,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify_language(docs.drop("lang"), docs.where(~F.col("held_out"))).select(
         "doc_id", "held_out", "lang_pred", "score"
     )
+
+
+#: Target weights of the training mix; sources of one language weigh the same.
+MIX_LEVELS = ("domain", "lang", "source")
+MIX_WEIGHTS = {"domain": {"long": 0.6, "short": 0.4}, "lang": {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}}
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents chosen so that domains, languages and sources reach their target weights.
+
+    The domain of a document is its form: long from 2,000 characters on, short below."""
+    docs = Tables(spark, tables_dir).documents
+    docs = docs.withColumn("domain", F.when(F.length("text") >= 2000, "long").otherwise("short"))
+    return mixing.mix_sources(docs, MIX_LEVELS, MIX_WEIGHTS, max_epochs=2, seed=17).select(
+        "doc_id", *MIX_LEVELS, "n_tokens", "copies"
+    )
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    found = fingerprints.fingerprint_with_edit(Tables(spark, tables_dir).documents)
+    written = lambda hashes: F.array_join(F.transform(hashes, lambda h: F.hex(h)), ".")
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        written(F.col("hashes")).alias("fingerprint"), written(F.col("edited_hashes")).alias("edited_fingerprint"),
+        "near_edited", "near_next",
+    )
