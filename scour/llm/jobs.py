@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.llm import chat, fingerprints, language, mixing, secrets
+from scour.llm import chat, fingerprints, language, mixing, near_duplicates, neighbours, packing, secrets
 from scour.sources.tables import Tables
 
 
@@ -67,3 +70,26 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         written(F.col("hashes")).alias("fingerprint"), written(F.col("edited_hashes")).alias("edited_fingerprint"),
         "near_edited", "near_next",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-duplicate documents that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(Tables(spark, tables_dir).documents).select("doc_id", "class_id")
+
+
+def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file; the folder defaults to the environment variable TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text()
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token pieces in sequences of at most 2,048 tokens."""
+    packed = packing.pack_documents(Tables(spark, tables_dir).documents, read_tokenizer())
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others."""
+    return neighbours.nearest_neighbours(Tables(spark, tables_dir).embeddings, F.col("vec_id") % 100 == 0)
