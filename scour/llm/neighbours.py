@@ -144,7 +144,7 @@ def nearest_neighbours(
     n_parts = F.create_map(*(F.lit(x) for pair in parts.items() for x in pair))[F.col("cell")]
     members = indexed.select(
         "vec_id", "v", (F.col("cell").cast("bigint") * 1_000_000 + F.pmod(F.xxhash64("vec_id"), n_parts)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))).cast("bigint").alias("part"),
+        F.explode(F.expr(f"sequence(0L, {query_parts - 1}L)")).alias("part"),
     )
 
     def rank(queries: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
