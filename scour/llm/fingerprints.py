@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scour.llm.expressions import let
 from scour.sources.sinks import shared_scratch
 
 LEXICONS = 32
@@ -55,7 +56,8 @@ def _dealt(some: Column) -> Column:
 def _hashes(kept: Column) -> Column:
     """One hash for each small lexicon, 0 where the text has none of its terms."""
     each = lambda dealt: F.transform(dealt, lambda x: F.when(F.size(x) == 0, 0).otherwise(F.hash(x).cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))))
-    return F.concat(*(each(_dealt(_thinned(kept, bits))) for bits in THINNED_BITS))
+    sizes = lambda terms: F.concat(*(let(_thinned(terms, bits), lambda some: each(_dealt(some))) for bits in THINNED_BITS))
+    return let(kept, sizes)
 
 
 def add_fingerprint(docs: DataFrame, text: str, name: str, band: list[int], least_terms: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.llm import chat, fingerprints, language, mixing, near_duplicates, neighbours, packing, secrets
+from scour.llm import chat, fingerprints, language, line_dedup, mixing, near_duplicates, neighbours, packing, secrets
 from scour.sources.tables import Tables
 
 
@@ -93,3 +93,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, among all others."""
     return neighbours.nearest_neighbours(Tables(spark, tables_dir).embeddings, F.col("vec_id") % 100 == 0)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without lines that occur, exactly or nearly, elsewhere before."""
+    return line_dedup.dedup_lines(Tables(spark, tables_dir).documents).select("doc_id", "n_lines", "n_removed", "text")
