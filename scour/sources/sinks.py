@@ -128,3 +128,12 @@ def shared_scratch(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique location under the shared scratch folder."""
     return f"{shared_scratch(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back.
+
+    For a result that several later steps read: it is computed once, takes less room
+    than a checkpoint, and is not lost with an executor.
+    """
+    return write_table(df, scratch_path(df.sparkSession, label))
