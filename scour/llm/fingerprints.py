@@ -55,7 +55,7 @@ def _dealt(some: Column) -> Column:
 
 def _hashes(kept: Column) -> Column:
     """One hash for each small lexicon, 0 where the text has none of its terms."""
-    each = lambda dealt: F.transform(dealt, lambda x: F.when(F.size(x) == 0, 0).otherwise(F.hash(x).cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))))
+    each = lambda dealt: F.transform(dealt, lambda x: F.when(F.size(x) == 0, 0).otherwise(F.hash(x)))
     sizes = lambda terms: F.concat(*(let(_thinned(terms, bits), lambda some: each(_dealt(some))) for bits in THINNED_BITS))
     return let(kept, sizes)
 
@@ -124,8 +124,8 @@ def fingerprint_with_edit(
     shared_scratch(docs.sparkSession)
     own = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     band = lexicon(own, "text", least_share, most_share)
-    own = own.withColumns({"_tie": F.xxhash64("text"), "n_chars": F.length("text").cast("bigint")})
-    order = following(own.withColumn("_third", F.floor(F.col("n_chars") / 3)))
+    own = own.withColumn("_tie", F.xxhash64("text"))
+    order = following(own.withColumn("_third", F.floor(F.length("text") / 3)))
     own = add_fingerprint(own, "text", "hashes", band, least_terms)
     source = own.select(F.col("doc_id").alias("_next_id"), F.col("_tie").alias("_next_tie"), F.col("text").alias("_t"), F.col("hashes").alias("_next_hashes"))
     given = (
@@ -137,7 +137,7 @@ def fingerprint_with_edit(
         )
         .dropDuplicates(["_id", "_id_tie"])
     )
-    both = own.join(given, F.expr("doc_id <=> _id AND _tie = _id_tie"))
+    both = own.join(given, F.expr("doc_id <=> _id AND _tie = _id_tie")).withColumn("n_chars", F.length("text").cast("bigint"))
     left = (F.col("n_chars") - F.floor(F.col("n_chars") / 3)).cast("int")
     both = both.withColumn("edited", F.concat(F.substr("text", F.lit(1), left), "_start")).drop("text", "_start")
     both = add_fingerprint(both, "edited", "edited_hashes", band, least_terms)

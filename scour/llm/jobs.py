@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.llm import chat, fingerprints, language, line_dedup, mixing, near_duplicates, neighbours, packing, secrets
+from scour.llm import chat, fingerprints, language, line_dedup, mixing, near_duplicates, neighbours, packing, secrets, substring_dedup
 from scour.sources.tables import Tables
 
 
@@ -50,12 +50,14 @@ MIX_LEVELS = ("domain", "lang", "source")
 MIX_WEIGHTS = {"domain": {"long": 0.6, "short": 0.4}, "lang": {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}}
 
 
-def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents chosen so that domains, languages and sources reach their target weights.
+def with_domain(docs: DataFrame) -> DataFrame:
+    """The domain of a document is its form: long from 2,000 characters on, short below."""
+    return docs.withColumn("domain", F.when(F.length("text") >= 2000, "long").otherwise("short"))
+
 
-    The domain of a document is its form: long from 2,000 characters on, short below."""
-    docs = Tables(spark, tables_dir).documents
-    docs = docs.withColumn("domain", F.when(F.length("text") >= 2000, "long").otherwise("short"))
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents chosen so that domains, languages and sources reach their target weights."""
+    docs = with_domain(Tables(spark, tables_dir).documents)
     return mixing.mix_sources(docs, MIX_LEVELS, MIX_WEIGHTS, max_epochs=2, seed=17).select(
         "doc_id", *MIX_LEVELS, "n_tokens", "copies"
     )
@@ -98,3 +100,9 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without lines that occur, exactly or nearly, elsewhere before."""
     return line_dedup.dedup_lines(Tables(spark, tables_dir).documents).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def deduplicated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without passages of 20 words and more that occur earlier."""
+    cut = substring_dedup.remove_repeated_spans(Tables(spark, tables_dir).documents)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

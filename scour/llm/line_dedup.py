@@ -45,31 +45,35 @@ def _majorities(hashes: Column, n: Column, shift: int) -> Column:
 
 
 def simhash(words: Column) -> Column:
-    """Bit i is set if more than half of the words have bit i set in their hash."""
+    """Bit i is set if more than half of the distinct words have bit i set in their hash.
+
+    Counting each word once keeps the few words that every line has from deciding it."""
     every = lambda hashes: reduce(Column.bitwiseOR, (_majorities(hashes, F.size(hashes), s) for s in range(16)))
-    return let(F.transform(words, lambda w: F.xxhash64(w)), every)
+    return let(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), every)
 
 
 def rotated(bits: Column, by: int) -> Column:
     return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, 64 - by)) if by else bits
 
 
-def edit_similarity(a: str, b: str) -> Column:
-    """1 - edits / length of the longer, in characters; in words for lines over 1,000 characters."""
-    coded = lambda c: F.decode(
-        F.unhex(F.array_join(F.transform(F.split(c, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(45056)) + 4096)), "")), "UTF-16BE"
-    )
-    share = lambda x, y: 1 - F.levenshtein(x, y) / F.greatest(F.length(x), F.length(y))
-    long = F.greatest(F.length(a), F.length(b)) > 1000
-    return F.when(long, share(coded(F.col(a)), coded(F.col(b)))).otherwise(share(F.col(a), F.col(b)))
+def word_letters(plain: Column) -> Column:
+    """A string with one character for each word, so that edit distance counts words."""
+    codes = F.transform(F.split(plain, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(45056)) + 4096))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+
+def alike(a: Column, b: Column, similarity: float) -> Column:
+    """1 - edits / length of the longer is ``similarity`` or more."""
+    most = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9).cast("int")
+    return F.call_function("levenshtein", a, b, most) >= 0
 
 
 def dedup_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, most_bits: int = 12, window: int = 6
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, most_bits: int = 7, window: int = 6
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_removed``.
 
-    Of each group of lines linked by an edit similarity of ``similarity`` or more, the first
+    Of each group of lines linked by an edit similarity of ``similarity`` or more (in words), the first
     occurrence stays (smallest ``doc_id``, then first in the text). Lines without a letter or
     digit always stay, and so do all rows and other columns: a text whose lines all occur
     earlier becomes empty, a null text stays null with no lines. Rows that repeat an id are
@@ -100,9 +104,10 @@ def dedup_lines(
 
     ends = stored(pairs.select(F.col("a").alias("line")).union(pairs.select(F.col("b").alias("line"))).distinct(), "line-ends")
     held = F.broadcast(ends) if ends.count() <= BROADCAST_LINES else ends
-    compared = lines.select("line", "plain").join(held, "line", "left_semi").groupBy("line").agg(F.min("plain").alias("plain"))
-    a, b = (compared.select(F.col("line").alias(c), F.col("plain").alias(f"plain_{c}")) for c in "ab")
-    links = pairs.join(a, "a").join(b, "b").where(edit_similarity("plain_a", "plain_b") >= similarity).select("a", "b")
+    compared = lines.join(held, "line", "left_semi").select("line", word_letters(F.col("plain")).alias("coded"))
+    compared = stored(compared.groupBy("line").agg(F.min("coded").alias("coded")), "line-words")
+    a, b = (compared.select(F.col("line").alias(c), F.col("coded").alias(f"coded_{c}")) for c in "ab")
+    links = pairs.join(a, "a").join(b, "b").where(alike(F.col("coded_a"), F.col("coded_b"), similarity)).select("a", "b")
 
     groups = connected_components(links).select(F.col("node").alias("line"), "label")
     repeated = different.join(groups, "line", "left").withColumn("label", F.coalesce("label", "line"))

@@ -193,3 +193,12 @@ def with_first_of_class(members: DataFrame) -> DataFrame:
     return members.join(firsts, "class").select(
         "doc_id", F.col("first.doc_id").alias("class_id"), "node", (F.col("row") == F.col("first.row")).alias("is_first")
     )
+
+
+def first_of_each_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **how) -> DataFrame:
+    """The rows of ``docs``, with all columns, that ``near_duplicate_classes`` marks as first."""
+    firsts = near_duplicate_classes(docs, doc_id, text, **how).where("is_first")
+    firsts = firsts.select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"))
+    own = docs.withColumn("_words", F.xxhash64(word_hashes(F.col(text))))
+    kept = own.join(firsts, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_node")))
+    return kept.dropDuplicates(["_id", "_node"]).drop("_id", "_node", "_words")
