@@ -117,6 +117,17 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray
     return bucket.view(np.int64), sort.view(np.int64)
 
 
+def follow_alike(a: Column, b: Column) -> Column:
+    """At least five of the eight components after the band agree.
+
+    ``a`` and ``b`` are the numbers from ``band_keys``, a byte for each component. Of pairs of
+    similarity 0.8, nineteen in twenty pass in any one band they share, and they share eight on average."""
+    x = a.bitwiseXOR(b)
+    for by in (4, 2, 1):  # the lowest bit of each byte tells if any of its bits differ
+        x = x.bitwiseOR(F.shiftrightunsigned(x, by))
+    return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101))) <= 3
+
+
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of the 5-grams of two texts given as word hashes."""
     owner, grams = shingles([a, b])
@@ -169,7 +180,7 @@ def near_duplicate_classes(
     keys = texts.select("node", "weight", F.explode(F.arrays_zip("buckets", "sorts")).alias("k")).select(
         F.col("k.buckets").alias("bucket"), F.col("node").alias("id"), F.col("k.sorts").alias("sort"), "weight"
     )
-    pairs = bucket_pairs(keys.checkpoint()).checkpoint()
+    pairs = bucket_pairs(keys.checkpoint(), close=follow_alike).checkpoint()
 
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
     compared = own.join(ends, "node", "left_semi").dropDuplicates(["node"]).select("node", "words").checkpoint()
