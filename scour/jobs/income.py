@@ -123,9 +123,10 @@ def city_spelling_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_cities_per_state(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct cities per state, from HyperLogLog sketches merged per state."""
+    # a sketch leaves out empty strings, so every city is counted with a prefix
     sketch = Agg(
         "approx_cities",
-        {"sk": F.hll_sketch_agg("city", 12)},
+        {"sk": F.hll_sketch_agg(F.concat(F.lit("="), F.col("city")), 12)},
         lambda p: F.hll_sketch_estimate(F.hll_union_agg(p("sk"))).cast("bigint"),
     )
     return group_folded(_raw(spark, root), ["state_name"], [agg_rows("rows"), sketch])

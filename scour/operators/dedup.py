@@ -54,7 +54,6 @@ def number_within_key(
     fold=(),
     name: str = "row_num",
     hot_rows: int = 1_000_000,
-    broadcast_limit: int = 100_000,
 ) -> DataFrame:
     """Rows with a non-NULL key, numbered 1, 2, ... within their key by ``order_col``.
 
@@ -64,7 +63,6 @@ def number_within_key(
     into ranges of ``order_col`` of about ``hot_rows`` rows each; every range is numbered
     by its own window task, and the rows of the earlier ranges of the key are added from
     per-range counts. The per-key statistics come from one aggregate combined map-side.
-    The hot-key table is broadcast only when it has at most ``broadcast_limit`` rows.
     """
     key_cols = _key_cols(keys, fold)
     key_names = [f"_k{i}" for i in range(len(keys))]
@@ -78,22 +76,19 @@ def number_within_key(
         "_lo",
         F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(hot_rows))).cast("long").alias("_width"),
     )
-    hot_count = hot.count()
-    if hot_count == 0:
+    if hot.isEmpty():
         w = Window.partitionBy(*key_names).orderBy(o.asc())
         return keyed.withColumn(name, F.row_number().over(w)).drop(*key_names)
-    side = F.broadcast(hot) if hot_count <= broadcast_limit else hot
-    tagged = keyed.join(side, key_names, "left").withColumn(
+    tagged = keyed.join(hot, key_names, "left").withColumn(
         "_bucket", F.coalesce(F.floor((o - F.col("_lo")) / F.col("_width")), F.lit(0)).cast("long")
     ).drop("_lo", "_width")
     w = Window.partitionBy(*key_names, "_bucket").orderBy(o.asc())
     numbered = tagged.withColumn("_local", F.row_number().over(w))
-    per_bucket = tagged.join(side.select(*key_names), key_names, "left_semi").groupBy(*key_names, "_bucket").agg(
+    per_bucket = tagged.join(hot.select(*key_names), key_names, "left_semi").groupBy(*key_names, "_bucket").agg(
         F.count(F.lit(1)).alias("_c")
     )
     before = Window.partitionBy(*key_names).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*key_names, "_bucket", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
-    offsets = F.broadcast(offsets) if hot_count <= broadcast_limit else offsets
     out = numbered.join(offsets, [*key_names, "_bucket"], "left")
     row_num = (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
     return out.withColumn(name, row_num).drop("_local", "_offset", "_bucket", *key_names)

@@ -112,7 +112,8 @@ def interpolate_linear(df: DataFrame, col: str, entity: str, time: str, places:
     known = F.when(value.isNotNull(), F.struct(F.col(time).alias("t"), value.alias("v")))
     before = F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     after = F.first(known, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
-    tmp = df.withColumns({"_before": before, "_after": after})
+    alone = df.where(F.col(entity).isNull())  # never filled, and not one entity to be gathered in a task
+    tmp = df.where(F.col(entity).isNotNull()).withColumns({"_before": before, "_after": after})
     ta, va = F.col("_before.t"), F.col("_before.v")
     tb, vb = F.col("_after.t"), F.col("_after.v")
     t = F.col(time)
@@ -120,4 +121,4 @@ def interpolate_linear(df: DataFrame, col: str, entity: str, time: str, places:
     text = F.bround(interp, places).cast(f"decimal(30,{places})").cast("string")
     c = F.col(col)
     eligible = ~any_null([entity, time]) & (c == F.lit("")) & ta.isNotNull() & tb.isNotNull()
-    return tmp.withColumn(col, F.when(eligible, text).otherwise(c)).drop("_before", "_after")
+    return tmp.withColumn(col, F.when(eligible, text).otherwise(c)).drop("_before", "_after").unionByName(alone)

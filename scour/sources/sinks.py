@@ -117,6 +117,8 @@ def shared_scratch(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     key = id(sc)
     if key not in _LOCAL_SCRATCH:
         root = tempfile.mkdtemp(prefix="scour-")

@@ -85,7 +85,7 @@ def _run(spark, files_per_batch=None, replay=False, split=False):
     if replay:
         stream(f"{root}/chk-fresh")  # everything again from scratch
     table = arrivals.read_table(spark, f"{root}/rounds")
-    summary = arrivals.read_table(spark, f"{root}/summary")
+    summary = arrivals.read_summary(spark, f"{root}/summary")
     return table, summary, arrivals.current_report(spark, f"{root}/report"), courses
 
 
@@ -116,6 +116,32 @@ def test_weekly_load_is_the_same_however_it_runs(spark, mode):
     assert same_bag(summary.collect(), expected_summary.collect())
 
 
+def test_arrival_in_several_batches_and_a_late_file(spark):
+    root = tempfile.mkdtemp(prefix="parts-")
+    base = spark.createDataFrame(BASE, "course string, date string, hole int, score int, fairway_hit string, gir string, putts int")
+    arrivals.stamp_base(golf.clean_rounds(base), f"{root}/rounds", "2026-01-01T00:00:00Z")
+    fields = spark.createDataFrame([], ARRIVAL_SCHEMA).columns
+
+    def land(name, holes):
+        values = {"course": "South", "date": "03/01/2026", "score": 4, "fairway_hit": "Y", "gir": "Y", "putts": 2, "arrived_at": WEEK_1}
+        rows = [tuple((values | {"hole": h})[f] for f in fields) for h in holes]
+        spark.createDataFrame(rows, ARRIVAL_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/part={name}")
+
+    def stream():
+        arrivals.run_weekly_load(
+            spark, f"{root}/landing/*", ARRIVAL_SCHEMA, f"{root}/rounds", f"{root}/chk", f"{root}/summary", max_files_per_trigger=1
+        ).awaitTermination()
+        table = arrivals.read_table(spark, f"{root}/rounds").where("course = 'South'")
+        return sorted(r.hole for r in table.collect()), [tuple(r)[1:] for r in arrivals.read_summary(spark, f"{root}/summary").collect()]
+
+    for i, holes in enumerate([(1, 2), (2, 3), (4,)]):
+        land(i, holes)
+    assert stream() == ([1, 2, 3, 4], [(5, 4, 0, 4)])
+    land("late", (4, 5))
+    assert stream() == ([1, 2, 3, 4, 5], [(7, 5, 0, 5)])
+    assert stream() == ([1, 2, 3, 4, 5], [(7, 5, 0, 5)])
+
+
 def test_incremental_report_equals_batch_report(spark):
     table, _, report, courses = _run(spark, files_per_batch=1)
     batch = golf.score_to_par(table, courses)

@@ -5,7 +5,8 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from scour.jobs import income
-from scour.operators.similarity import connected_components, deletion_variants
+from scour.operators.components import connected_components
+from scour.operators.similarity import deletion_variants
 
 
 def fold(s):
@@ -37,6 +38,16 @@ def test_components_chain(spark):
                    ("h", "c"): "c", ("h", "d"): "c"}
 
 
+def test_components_of_a_long_chain_in_any_order(spark):
+    import random
+
+    mixed = random.Random(3).sample(range(1000), 1000)
+    alternating = [x for pair in zip(range(500), range(999, 499, -1)) for x in pair]
+    for ids in (mixed, alternating):
+        edges = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+        assert {(r.node, r.label) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1000)}
+
+
 def test_city_clusters_brute_force(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/household_income.parquet").where("city IS NOT NULL AND city <> ''")
     counts = {}
