@@ -126,7 +126,8 @@ def fingerprint_with_edit(
     band = lexicon(own, "text", least_share, most_share)
     own = own.withColumn("_tie", F.xxhash64("text"))
     order = following(own.withColumn("_third", F.floor(F.length("text") / 3)))
-    own = add_fingerprint(own, "text", "hashes", band, least_terms)
+    # both joins below read the same columns in the same order, so the texts are shuffled once
+    own = add_fingerprint(own, "text", "hashes", band, least_terms).select("doc_id", "_tie", "text", "hashes")
     source = own.select(F.col("doc_id").alias("_next_id"), F.col("_tie").alias("_next_tie"), F.col("text").alias("_t"), F.col("hashes").alias("_next_hashes"))
     given = (
         order.alias("o")
