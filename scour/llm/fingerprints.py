@@ -126,19 +126,16 @@ def fingerprint_with_edit(
     band = lexicon(own, "text", least_share, most_share)
     own = own.withColumn("_tie", F.xxhash64("text"))
     order = following(own.withColumn("_third", F.floor(F.length("text") / 3)))
-    # both joins below read the same columns in the same order, so the texts are shuffled once
-    own = add_fingerprint(own, "text", "hashes", band, least_terms).select("doc_id", "_tie", "text", "hashes")
-    source = own.select(F.col("doc_id").alias("_next_id"), F.col("_tie").alias("_next_tie"), F.col("text").alias("_t"), F.col("hashes").alias("_next_hashes"))
-    given = (
-        order.alias("o")
-        .join(source.alias("s"), F.expr("o._next_id <=> s._next_id AND o._next_tie = s._next_tie"))
-        .select(
-            F.col("o.doc_id").alias("_id"), F.col("o._tie").alias("_id_tie"),
-            F.substr("_t", F.lit(1), F.col("_third").cast("int")).alias("_start"), "_next_hashes",
-        )
-        .dropDuplicates(["_id", "_id_tie"])
-    )
+    # both joins below deal out the same columns by the same names, and fingerprints are taken after them, so
+    # the texts are shuffled once
+    own = own.select("doc_id", "_tie", "text")
+    given = order.alias("o").join(own.alias("s"), F.expr("o._next_id <=> s.doc_id AND o._next_tie = s._tie"))
+    given = given.select(F.col("o.doc_id").alias("_id"), F.col("o._tie").alias("_id_tie"), "_third", F.col("s.text").alias("_t"))
+    given = add_fingerprint(given, "_t", "_next_hashes", band, least_terms)
+    given = given.withColumn("_start", F.substr("_t", F.lit(1), F.col("_third").cast("int"))).drop("_t", "_third")
+    given = given.dropDuplicates(["_id", "_id_tie"])
     both = own.join(given, F.expr("doc_id <=> _id AND _tie = _id_tie")).withColumn("n_chars", F.length("text").cast("bigint"))
+    both = add_fingerprint(both, "text", "hashes", band, least_terms)
     left = (F.col("n_chars") - F.floor(F.col("n_chars") / 3)).cast("int")
     both = both.withColumn("edited", F.concat(F.substr("text", F.lit(1), left), "_start")).drop("text", "_start")
     both = add_fingerprint(both, "edited", "edited_hashes", band, least_terms)
