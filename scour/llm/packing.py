@@ -8,68 +8,60 @@ example fits any more, one is cut to fill the sequence exactly.
 
 from __future__ import annotations
 
+import json
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 
-class WordTokens:
-    """Token ids of texts, each distinct word being tokenized once.
+#: Characters that stand for the bytes without a visible one in byte-level vocabularies.
+BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
-    For tokenizers that never join across white space and drop it. At most ``most_words``
-    words are remembered between calls."""
 
-    MARK = "|"
+class WordTokens(dict):
+    """Token ids (as bytes) of words, each distinct word being tokenized once.
+
+    For tokenizers that never join across white space and drop it. At most ``most_words``
+    words are remembered between calls. Plain words of lower-case byte-level vocabularies
+    are split here and go straight to the model, which costs a third of a full encoding."""
 
     def __init__(self, tokenizer_json: str, most_words: int = 400_000):
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._mark = self._encode(self.MARK)
-        self._most = most_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self._number: dict[bytes, int] = {}
-        self._ids, self._ends = array("I"), array("q", [0])
-
-    def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _add(self, word: bytes, ids) -> None:
-        self._number[word] = len(self._ends) - 1
-        self._ids.extend(ids)
-        self._ends.append(len(self._ids))
-
-    def _learn(self, words: list[bytes]) -> None:
-        mark = self.MARK.encode()
-        plain = [w for w in words if mark not in w]
-        for w in words:
-            if mark in w:
-                self._add(w, self._encode(w.decode()))
-        for i in range(0, len(plain), 1000):  # many at a time, told apart by a mark that is a token of its own
-            some = plain[i : i + 1000]
-            ids = np.array(self._encode(f" {self.MARK} ".join(map(bytes.decode, some))), np.uint32)
-            for w, own in zip(some, np.split(ids, np.flatnonzero(ids == self._mark[0])), strict=True):
-                self._add(w, (own[1:] if w is not some[0] else own).tolist())
+        self._model, self._most = self._tokenizer.model, most_words
+        form = json.loads(tokenizer_json)
+        steps = (form["pre_tokenizer"] or {}).get("pretokenizers", [])
+        lower = {"type": "Lowercase"} in (form["normalizer"] or {}).get("normalizers", [])
+        split = lower and [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["invert"]
+        self._pieces = regex.compile(steps[0]["pattern"]["Regex"]).findall if split else None
+        self._piece = lru_cache(most_words)(self._encode_piece)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._pieces and text.isprintable() and "|" not in text:  # special tokens have a bar
+            text = text.lower() if text.isascii() else self._tokenizer.normalizer.normalize_str(text)
+            found = b"".join(map(self._piece, self._pieces(text)))
+        else:
+            found = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
+
+    def _encode_piece(self, piece: str) -> bytes:
+        shown = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARS)
+        return array("I", [token.id for token in self._model.tokenize(shown)]).tobytes()
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._number) > self._most:
-            self._forget()
-        split = [t.encode("utf-8", "replace").split() for t in texts]
-        self._learn([w for w in dict.fromkeys(w for words in split for w in words) if w not in self._number])
-        flat, ends = np.frombuffer(self._ids, np.uint32), np.frombuffer(self._ends, np.int64)
-        out = []
-        for words in split:
-            n = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
-            sizes = ends[n + 1] - ends[n]
-            at = np.repeat(ends[n] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            out.append(flat[at])
-        return out
+        if len(self) > self._most:
+            self.clear()
+        return [np.frombuffer(b"".join(map(self.__getitem__, t.encode("utf-8", "replace").split())), np.uint32) for t in texts]
 
 
 class Packer:
