@@ -11,7 +11,7 @@ from scour.operators.aggregate import Agg, agg_rows, group_folded
 from scour.operators.profile import column_profile
 from scour.operators.repair import strip_header_bom
 from scour.plans import income as plan
-from scour.sources.sinks import scratch_path, write_table
+from scour.sources.sinks import scratch_path, stored, write_table
 from scour.sources.tables import Tables
 
 
@@ -105,6 +105,7 @@ def state_typo_candidates(spark: SparkSession, root: str) -> DataFrame:
     """For each state spelling, a more common spelling within two edits of it."""
     raw = _raw(spark, root).where(F.col("state_name").isNotNull())
     counts = raw.groupBy(F.col("state_name").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = stored(counts, "state-spellings")  # read many times below
     best = similarity.more_common_neighbour(counts, "value", "rows", max_distance=2)
     return best.select(
         F.col("value").alias("spelling"), "rows", "suggestion", "suggestion_rows"
@@ -117,6 +118,7 @@ def city_spelling_clusters(spark: SparkSession, root: str) -> DataFrame:
     cities = raw.where(F.col("city").isNotNull() & (F.col("city") != "")).groupBy("state_code", "county", "city").agg(
         F.count(F.lit(1)).alias("rows")
     )
+    cities = stored(cities, "city-spellings")  # read many times below
     clusters = similarity.spelling_clusters(cities, ["state_code", "county"], "city", max_distance=1)
     return clusters.select("state_code", "county", "city", "cluster", "rows")
 

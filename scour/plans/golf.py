@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scour.functions.dates import parse_day_month_year
 from scour.functions.keys import concat_key
-from scour.functions.numbers import rounded_mean
+from scour.functions.numbers import rounded_mean, rounded_mean_from, scaled_units
 from scour.functions.text import folded, text_equals
 from scour.operators.aggregate import agg_rate, agg_rounded_mean, agg_rows, agg_sum, group_folded, sum_rule_counts
 from scour.operators.audit import find_duplicate_keys, out_of_range
@@ -195,19 +195,25 @@ def rounds_with_par(rounds: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def score_to_par(rounds: DataFrame, courses: DataFrame) -> DataFrame:
-    joined = rounds_with_par(rounds, courses)
+    """Score minus par per course and day, over rounds joined to every tee of their hole."""
+    # one course row per hole, so that extra tees don't multiply the rounds
+    holes = courses.groupBy("course", "hole").agg(F.struct(F.count("par").alias("tees"), F.sum("par").alias("total")).alias("par"))
+    to_par = F.when(F.col("par.tees") > 0, F.col("score") * F.col("par.tees") - F.col("par.total"))
     out = group_folded(
-        joined,
+        rounds_with_par(rounds, holes),
         ["course", "date"],
-        [agg_sum("to_par", F.col("score") - F.col("par"))],
+        [agg_sum("to_par", to_par)],
         fold=["course"],
     )
     return out.orderBy(F.col("date").desc_nulls_last(), F.col("course").asc_nulls_first())
 
 
 def score_by_par(rounds: DataFrame, courses: DataFrame) -> DataFrame:
-    joined = rounds_with_par(rounds, courses)
-    out = joined.groupBy("par").agg(rounded_mean("score", 2).alias("avg_score"))
+    """Mean score per par, over rounds joined to every tee of their hole."""
+    # the join then sees one row per hole, however many rounds a course has
+    holes = rounds.groupBy("course", "hole").agg(F.sum(scaled_units("score")).alias("total"), F.count("score").alias("scored"))
+    mean = rounded_mean_from(F.sum("total"), F.sum("scored"), 2)
+    out = rounds_with_par(holes, courses).groupBy("par").agg(mean.alias("avg_score"))
     return out.orderBy(F.col("par").asc_nulls_first())
 
 
@@ -284,14 +290,15 @@ def dedup_key_counts(raw: DataFrame) -> DataFrame:
 def score_type_counts(rounds: DataFrame, courses: DataFrame) -> DataFrame:
     """Per par: how many scored holes were eagles or better, birdies, pars, bogeys, and
     double bogeys or worse, over rounds joined to every matching course row."""
-    joined = rounds_with_par(rounds, courses).where(F.col("score").isNotNull())
+    scores = rounds.where(F.col("score").isNotNull()).groupBy("course", "hole", "score").agg(F.count(F.lit(1)).alias("rounds"))
+    joined = rounds_with_par(scores, courses)
     diff = F.col("score") - F.col("par")
 
     def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+        return F.sum(F.when(cond, F.col("rounds")).otherwise(0)).cast("bigint")
 
     out = joined.groupBy("par").agg(
-        F.count(F.lit(1)).alias("holes"),
+        F.sum("rounds").alias("holes"),
         n(diff <= -2).alias("eagles_or_better"),
         n(diff == -1).alias("birdies"),
         n(diff == 0).alias("pars"),

@@ -72,6 +72,13 @@ def test_join_input_keeps_its_partitioning(spark, sf001):
     assert "SortMergeJoin" in text and "Union" not in text
 
 
+@pytest.mark.parametrize("job", [golf.score_by_par, golf.score_type_counts], ids=lambda j: j.__name__)
+def test_rounds_are_aggregated_before_the_course_join(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    below_join = plan[plan.index("Join Inner"):]
+    assert "Aggregate [course#" in below_join
+
+
 def unpartitioned_windows(df):
     """Names of Window nodes in the optimised plan that have no partition spec."""
     found, stack = [], [df._jdf.queryExecution().optimizedPlan()]
