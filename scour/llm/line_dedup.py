@@ -33,23 +33,26 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _majorities(hashes: Column, n: Column, shift: int) -> Column:
-    """The bits shift, 16 + shift, 32 + shift and 48 + shift that over half of the hashes have.
+def _majorities(hashes: Column, n: Column, shift: int, width: int) -> Column:
+    """Every ``width``-th bit from ``shift`` on, set if over half of the hashes have it.
 
-    They are counted in the four 16-bit fields of one long. A field starts so far below
-    2**14 that this bit tells the majority in the end."""
-    ones = F.lit(0x0001000100010001)
-    start = (F.lit(2**14 - 1) - F.floor(n / 2)) * ones
-    counts = F.aggregate(hashes, start, lambda sums, h: sums + F.shiftrightunsigned(h, shift).bitwiseAND(ones))
-    return F.shiftleft(F.shiftrightunsigned(counts, 14).bitwiseAND(ones), shift)
+    They are counted in the fields, ``width`` bits each, of one long. A field starts so far
+    below its second-highest bit that this bit tells the majority in the end."""
+    ones = F.lit(sum(1 << i for i in range(0, 64, width)))
+    start = (F.lit(2 ** (width - 2) - 1) - F.floor(n / 2)) * ones
+    seen = lambda h: F.shiftrightunsigned(h, shift) if shift else h
+    counts = F.aggregate(hashes, start, lambda sums, h: sums + seen(h).bitwiseAND(ones))
+    return F.shiftleft(F.shiftrightunsigned(counts, width - 2).bitwiseAND(ones), shift)
 
 
 def simhash(words: Column) -> Column:
     """Bit i is set if more than half of the distinct words have bit i set in their hash.
 
-    Counting each word once keeps the few words that every line has from deciding it."""
-    every = lambda hashes: reduce(Column.bitwiseOR, (_majorities(hashes, F.size(hashes), s) for s in range(16)))
-    return let(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), every)
+    Counting each word once keeps the few words that every line has from deciding it.
+    Narrow counters hold up to 127 words and take half as many passes as wide ones."""
+    every = lambda hashes, width: reduce(Column.bitwiseOR, (_majorities(hashes, F.size(hashes), s, width) for s in range(width)))
+    fitting = lambda hashes: F.when(F.size(hashes) < 128, every(hashes, 8)).otherwise(every(hashes, 16))
+    return let(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), fitting)
 
 
 def rotated(bits: Column, by: int) -> Column:
