@@ -1,7 +1,10 @@
-"""Run one job from the command line and write its result as Parquet.
+"""Run jobs and loads from the command line.
 
     python -m scour list
     python -m scour run <job> <tables_dir> <output_path> [--show N]
+    python -m scour import-csv <files> <schema> <table> <staging>
+    python -m scour snapshot <locations> <history> [--every INTERVAL --checkpoint DIR]
+    python -m scour weekly <landing> <rounds> <checkpoint> [--base TABLES_DIR --base-time TIME] [--every INTERVAL]
 
 ``<job>`` is a function of ``scour.jobs.income``, ``scour.jobs.life`` or
 ``scour.jobs.golf`` taking ``(spark, tables_dir)``. The Spark session comes from the
@@ -14,7 +17,14 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from scour.jobs import golf, income, life
+from scour.plans.golf import clean_rounds
+from scour.sources.csv import ingest_csv
+from scour.sources.sinks import append_rows
+from scour.sources.tables import Tables
+from scour.streaming import arrivals, snapshots
 
 
 def available_jobs() -> dict:
@@ -29,32 +39,75 @@ def available_jobs() -> dict:
     return jobs
 
 
-def main(argv=None) -> int:
+def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    available_jobs()[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output_path)
+    if args.show:
+        spark.read.parquet(args.output_path).show(args.show, truncate=False)
+
+
+def import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    schema = spark.createDataFrame([], args.schema).schema
+    accepted, rejects = ingest_csv(spark, args.files, schema, args.staging, multiLine=args.multi_line)
+    append_rows(accepted, args.table)
+    print(f"{accepted.count()} rows added, {rejects.count()} lines rejected")
+
+
+def load_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.every:
+        snapshots.schedule_snapshots(spark, args.locations, args.history, args.checkpoint, args.every).awaitTermination()
+    else:
+        snapshots.load_snapshot(spark.read.parquet(args.locations), args.history)
+
+
+def load_weekly(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.base:
+        arrivals.stamp_base(clean_rounds(Tables(spark, args.base).golf_rounds), args.rounds, args.base_time)
+    schema = spark.read.parquet(args.landing).schema
+    arrivals.run_weekly_load(spark, args.landing, schema, args.rounds, args.checkpoint, every=args.every).awaitTermination()
+
+
+def read_arguments(argv: list[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="python -m scour")
-    sub = parser.add_subparsers(dest="command", required=True)
-    sub.add_parser("list", help="list the jobs")
-    run = sub.add_parser("run", help="run a job and write its result")
-    run.add_argument("job")
-    run.add_argument("tables_dir")
-    run.add_argument("output_path")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run, summary: str, *positional: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary)
+        added.set_defaults(run=run)
+        for argument in positional:
+            added.add_argument(argument)
+        return added
+
+    command("list", None, "list the jobs")
+    run = command("run", run_job, "run a job and write its result", "job", "tables_dir", "output_path")
     run.add_argument("--show", type=int, default=0, help="also print the first N rows")
+    load = command("import-csv", import_csv, "append CSV files to a table", "files", "schema", "table", "staging")
+    load.add_argument("--multi-line", action="store_true", help="fields may hold line breaks inside quotes")
+    snapshot = command("snapshot", load_snapshots, "clean a full copy of the locations into a history", "locations", "history")
+    snapshot.add_argument("--every", help="repeat at this interval, e.g. '2 minutes'")
+    snapshot.add_argument("--checkpoint", help="folder for the state of the repeated load")
+    weekly = command("weekly", load_weekly, "add newly landed rounds to the cleaned ones", "landing", "rounds", "checkpoint")
+    weekly.add_argument("--base", help="folder of tables whose cleaned rounds are stored first")
+    weekly.add_argument("--base-time", help="load time of these, before the first arrival, e.g. 2026-01-01T00:00:00Z")
+    weekly.add_argument("--every", help="repeat at this interval, e.g. '1 week'; else load what has landed and stop")
     args = parser.parse_args(argv)
-    jobs = available_jobs()
+    if args.command == "snapshot" and args.every and not args.checkpoint:
+        parser.error("--every needs --checkpoint")
+    if args.command == "weekly" and args.base and not args.base_time:
+        parser.error("--base needs --base-time")
+    return args
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = read_arguments(argv)
     if args.command == "list":
-        for name, fn in sorted(jobs.items()):
+        for name, fn in sorted(available_jobs().items()):
             doc = (inspect.getdoc(fn) or "").split("\n")[0]
             print(f"{name:36s} {doc}")
         return 0
-    if args.job not in jobs:
+    if args.command == "run" and args.job not in available_jobs():
         print(f"unknown job {args.job!r}; try 'python -m scour list'", file=sys.stderr)
         return 2
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.builder.appName(f"scour-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.tables_dir)
-    result.write.mode("errorifexists").parquet(args.output_path)
-    if args.show:
-        spark.read.parquet(args.output_path).show(args.show, truncate=False)
+    args.run(SparkSession.builder.appName(f"scour-{args.command}").getOrCreate(), args)
     return 0
 
 

@@ -112,11 +112,6 @@ def group_folded(df: DataFrame, keys, aggs, fold=None) -> DataFrame:
     return out.select(*select, *agg_names)
 
 
-def top_k(df: DataFrame, order, k: int) -> DataFrame:
-    """The first ``k`` rows under ``order`` (planned as a top-k, not a full sort)."""
-    return df.orderBy(*order).limit(k)
-
-
 def sum_rule_counts(parts, rules) -> DataFrame:
     """Stack one-row count tables into ``(rule, rows)`` and add them up per rule.
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scour.functions.keys import concat_key
 from scour.functions.text import text_equals
 from scour.operators._util import as_col
 
@@ -23,52 +22,6 @@ def recode(c, rules, insensitive: bool = True) -> Column:
     return out
 
 
-def recode_values(df: DataFrame, col: str, rules, insensitive: bool = True) -> DataFrame:
-    """Replace known bad values of ``col``, rule by rule (text matches ignore case/accents)."""
-    return df.withColumn(col, recode(col, rules, insensitive))
-
-
-def set_where(df: DataFrame, col: str, value, cond: Column) -> DataFrame:
-    """Set ``col`` to ``value`` wherever ``cond`` holds, whatever it held before."""
-    return df.withColumn(col, F.when(cond, F.lit(value)).otherwise(F.col(col)))
-
-
-def update_columns(df: DataFrame, cols, fn) -> DataFrame:
-    """Rewrite whole columns with ``fn(column)`` (e.g. ``F.upper``)."""
-    return df.withColumns({c: fn(F.col(c)) for c in cols})
-
-
-def blank_to_null(df: DataFrame, cols) -> DataFrame:
-    """``''`` becomes NULL so aggregates skip it."""
-    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in cols})
-
-
-def normalize_flags(df: DataFrame, cols, rules, insensitive: bool = True) -> DataFrame:
-    """Canonical flag values, e.g. ``[('M', 'N')]`` or ``[('y', 'Y'), ('n', 'N')]``."""
-    return df.withColumns({c: recode(c, rules, insensitive) for c in cols})
-
-
-def cap_values(df: DataFrame, col: str, hi) -> DataFrame:
-    """Clamp values above ``hi``; NULL stays NULL (unlike ``least``)."""
-    c = F.col(col)
-    return df.withColumn(col, F.when(c > F.lit(hi), F.lit(hi)).otherwise(c))
-
-
-def add_composite_key(df: DataFrame, name: str, cols) -> DataFrame:
-    """Store the columns concatenated as text (NULL if any part is NULL)."""
-    return df.withColumn(name, concat_key(*cols))
-
-
-def add_column(df: DataFrame, name: str, dtype: str) -> DataFrame:
-    """Append an all-NULL column of the given type."""
-    return df.withColumn(name, F.lit(None).cast(dtype))
-
-
-def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
-    """Rename one column in place, keeping column order."""
-    return df.withColumnRenamed(old, new)
-
-
 # A UTF-8 byte-order mark read as Latin-1 turns into these three characters.
 MISDECODED_BOM = "ï»¿"
 

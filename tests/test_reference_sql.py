@@ -4,17 +4,26 @@ import os
 
 import pytest
 
-from scour.jobs import golf, income, life
-from scour.jobs.oracle import APPROXIMATE, ORDERED, REFERENCE_SQL
+from scour.jobs import golf, golf_sql, income, income_sql, life, life_sql
 from helpers import duck, rows, same_bag
 
-JOBS = {}
-for module in (income, life, golf):
-    for name in REFERENCE_SQL:
-        if hasattr(module, name):
-            JOBS[name] = getattr(module, name)
+#: Jobs whose rows come in a stated order.
+ORDERED = {
+    "income_type_counts", "top_states_by_land", "top_states_by_water", "lowest_income_states",
+    "highest_income_states", "income_by_type", "income_by_city", "life_range_by_country", "life_by_year",
+    "life_vs_bmi", "course_hole_fanout", "length_by_course", "length_by_par", "score_to_par", "score_by_par",
+    "score_type_counts",
+}
+APPROXIMATE = {"approx_cities_per_state"}
 
-NAMES = sorted(n for n in REFERENCE_SQL if n not in APPROXIMATE)
+JOBS, REFERENCE_SQL = {}, {}
+for jobs, sql in ((income, income_sql), (life, life_sql), (golf, golf_sql)):
+    for constant, text in vars(sql).items():
+        if constant.endswith("_SQL"):
+            name = constant.removesuffix("_SQL").lower()
+            JOBS[name], REFERENCE_SQL[name] = getattr(jobs, name), text
+
+NAMES = sorted(REFERENCE_SQL.keys() - APPROXIMATE)
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -29,7 +38,3 @@ def test_job_matches_sql(spark, data_root, name, size):
         assert rows(got) == rows(expected)
     else:
         assert same_bag(got, expected)
-
-
-def test_every_sql_has_a_job():
-    assert set(REFERENCE_SQL) <= set(JOBS)
