@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scour.llm.linking import bucket_pairs
-from scour.operators.components import connected_components
+from scour.llm.linking import bucket_pairs, crowded, linked_groups
 from scour.sources.sinks import shared_scratch
 
 SHINGLE = 5
@@ -158,8 +157,8 @@ def near_duplicate_classes(
     one row is marked. Other columns are ignored.
 
     A pair of similarity 0.8 shares a band with a probability over 0.9999. Texts are
-    compared once however many copies they have, and within a bucket as ``bucket_pairs``
-    says, so a group of copies costs time in proportion to its size.
+    compared once however many copies they have, and within a bucket as ``linked_groups``
+    says, so copies of one original cost time in proportion to their number.
     """
     shared_scratch(docs.sparkSession)
     own = docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
@@ -180,9 +179,11 @@ def near_duplicate_classes(
     keys = texts.select("node", "weight", F.explode(F.arrays_zip("buckets", "sorts")).alias("k")).select(
         F.col("k.buckets").alias("bucket"), F.col("node").alias("id"), F.col("k.sorts").alias("sort"), "weight"
     )
-    pairs = bucket_pairs(keys.checkpoint(), close=follow_alike).checkpoint()
+    keys = keys.checkpoint()
+    pairs = bucket_pairs(keys, close=follow_alike).checkpoint()
+    full = crowded(keys).checkpoint()
 
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(full.select(F.col("id").alias("node"))).distinct()
     compared = own.join(ends, "node", "left_semi").dropDuplicates(["node"]).select("node", "words").checkpoint()
     first, second = (compared.select(F.col("node").alias(c), F.col("words").alias(f"words_{c}")) for c in "ab")
 
@@ -190,8 +191,10 @@ def near_duplicate_classes(
     def overlaps(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([overlap(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
 
-    links = pairs.join(first, "a").join(second, "b").where(overlaps("words_a", "words_b") >= similarity).select("a", "b")
-    labels = connected_components(links).withColumnRenamed("label", "class")
+    def linked(some: DataFrame) -> DataFrame:
+        return some.join(first, "a").join(second, "b").where(overlaps("words_a", "words_b") >= similarity).select("a", "b")
+
+    labels = linked_groups(full, pairs, linked, follow_alike).withColumnRenamed("label", "class")
     members = own.select("doc_id", "node").join(labels, "node", "left").withColumn("class", F.coalesce("class", "node"))
     return with_first_of_class(members.select("doc_id", "node", "class"))
 
