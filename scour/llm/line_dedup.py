@@ -1,11 +1,11 @@
 """Fuzzy line deduplication over a whole corpus.
 
 Lines are compared in lower case with everything but letters and digits read as one
-space. Each different line gets a 64-bit SimHash of its words. Lines that differ in few
-bits agree in at least one of several blocks of them; those are brought together by
-block, ordered by the bits that follow, and compared with their neighbours. Pairs that are
-similar by edit distance are links, and of every connected group of lines one occurrence
-stays in the corpus. All of it is built-in Spark expressions.
+space. Few edits leave a run of words unchanged somewhere, so lines that are similar
+share a short run that both choose as a key. Lines with a common key are ordered by the
+SimHash of their words and compared, unless a sketch of their words already rules the pair
+out. Pairs that are similar by edit distance are links, and of every connected group of
+lines one occurrence stays in the corpus. All of it is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -16,17 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scour.llm.expressions import let
-from scour.llm.linking import bucket_pairs
-from scour.operators.components import connected_components
+from scour.llm.linking import bucket_pairs, crowded, linked_groups
 from scour.sources.sinks import shared_scratch, stored
 
-#: First bits of the blocks, and bits in a block.
-BLOCK_STARTS = (0, 11, 22, 32, 43, 54)
-BLOCK_BITS = 16
-#: The counters hold so many words; longer lines are matched exactly only.
-MOST_WORDS = 32_000
-#: Up to this many line hashes (8 bytes each) are broadcast; more are joined by shuffle.
-BROADCAST_LINES = 1_000_000
+#: Lines of up to so many words have every pair of words as a key, for edits may leave no longer run.
+SHORT_WORDS = 15
+#: A line of more words than that can be similar to lines from this length on.
+LONG_WORDS = 13
+#: Longs of 64 bits in the sketch of a line's words.
+SKETCH_LONGS = 4
 
 
 def normalised(line: Column) -> Column:
@@ -55,24 +53,50 @@ def simhash(words: Column) -> Column:
     return let(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), fitting)
 
 
-def rotated(bits: Column, by: int) -> Column:
-    return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, 64 - by)) if by else bits
-
-
 def word_letters(plain: Column) -> Column:
     """A string with one character for each word, so that edit distance counts words."""
     codes = F.transform(F.split(plain, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(45056)) + 4096))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
+def most_edits(a: Column, b: Column, similarity: float) -> Column:
+    """Edits that lines of ``a`` and ``b`` words may differ by."""
+    return F.floor(F.greatest(a, b) * (1 - similarity) + 1e-9).cast("int")
+
+
 def alike(a: Column, b: Column, similarity: float) -> Column:
     """1 - edits / length of the longer is ``similarity`` or more."""
-    most = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9).cast("int")
-    return F.call_function("levenshtein", a, b, most) >= 0
+    return F.call_function("levenshtein", a, b, most_edits(F.length(a), F.length(b), similarity)) >= 0
+
+
+def run_keys(words: Column, similarity: float) -> Column:
+    """Hashes of short runs of words, of which lines that are ``similarity`` alike share one.
+
+    k edits cut a line of n words into k + 1 unchanged runs, the longest of (n - k) / (k + 1)
+    words or more. From a similarity of 0.8 on that is four words in lines of 16 words and more,
+    and two in shorter ones. Of every four words, the run of three with the smaller hash is
+    a key, so equal runs of four give equal keys. Below 0.8 each single word is a key."""
+    if similarity < 0.8:
+        return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    n, none = F.size(words), F.array().cast("array<bigint>")
+    run = lambda i, size: F.xxhash64(*(F.get(words, i + j) for j in range(size)))
+    twos = F.transform(F.sequence(F.lit(0), n - 2), lambda i: run(i, 2))
+    threes = F.transform(F.sequence(F.lit(0), n - 3), lambda i: run(i, 3))
+    chosen = let(threes, lambda all_: F.zip_with(all_, F.slice(all_, 2, n - 3), lambda x, y: F.when(y.isNotNull(), F.least(x, y))))
+    short = F.when((n >= 2) & (n <= SHORT_WORDS), twos).otherwise(none)
+    return F.array_compact(F.array_distinct(F.concat(short, F.when(n >= LONG_WORDS, chosen).otherwise(none))))
+
+
+def sketch(words: Column) -> list[Column]:
+    """Longs whose bits tell if an odd number of words fall to them; an edit changes two bits at most."""
+    places = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(64 * SKETCH_LONGS)).cast("int"))
+    bit = lambda p: F.call_function("shiftleft", F.lit(1).cast("bigint"), p % 64)
+    odd = lambda i: lambda bits, p: F.when(F.floor(p / 64) == i, bits.bitwiseXOR(bit(p))).otherwise(bits)
+    return [F.aggregate(places, F.lit(0).cast("bigint"), odd(i)).alias(f"s{i}") for i in range(SKETCH_LONGS)]
 
 
 def dedup_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, most_bits: int = 7, window: int = 6
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, window: int = 6
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_removed``.
 
@@ -83,8 +107,7 @@ def dedup_lines(
     told apart by their text; rows that repeat both count as one document. Existing
     columns named like the two new ones are replaced.
 
-    SimHash finds most links, not all: a changed word flips few bits of a long line and many
-    of a short one, and pairs that differ in more than ``most_bits`` bits aren't compared.
+    No similar pair is missed: lines of a group are linked directly or through others.
     """
     shared_scratch(docs.sparkSession)
     # the place of a line: which text of the id, then which line
@@ -94,25 +117,30 @@ def dedup_lines(
     lines = lines.select("doc_id", (F.col("_text") + F.col("_at")).alias("at"), normalised(F.col("_line")).alias("plain"))
     lines = lines.where(F.col("plain") != "").withColumn("line", F.xxhash64("plain"))
 
-    words = F.split("plain", " ")
-    signed = lines.withColumn("bits", F.when(F.size(words) <= MOST_WORDS, simhash(words)))
     first = F.min(F.struct("doc_id", "at")).alias("first")
-    different = stored(signed.groupBy("line").agg(first, F.count("*").alias("weight"), F.min("bits").alias("bits")), "lines")
+    coded = lines.withColumn("coded", word_letters(F.col("plain")))
+    different = stored(coded.groupBy("line").agg(first, F.count("*").alias("weight"), F.min("coded").alias("coded")), "lines")
 
-    blocks = F.array(*(F.struct(F.lit(i).alias("i"), rotated(F.col("bits"), s).alias("sort")) for i, s in enumerate(BLOCK_STARTS)))
-    keys = different.where(F.col("bits").isNotNull()).select(F.col("line").alias("id"), "weight", F.explode(blocks).alias("k")).select(
-        "id", "weight", "k.sort", (F.shiftrightunsigned("k.sort", 64 - BLOCK_BITS) * len(BLOCK_STARTS) + F.col("k.i")).alias("bucket")
-    )
-    pairs = stored(bucket_pairs(keys, window, close=lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= most_bits), "line-pairs")
+    words = F.split("coded", "")
+    keys = different.select(F.col("line").alias("id"), F.explode(let(words, lambda own: run_keys(own, similarity))).alias("bucket"))
+    shared = keys.groupBy("bucket").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("bucket")
+    sort = F.struct(simhash(words).alias("bits"), F.length("coded").alias("n"), *sketch(words)).alias("sort")
+    signed = different.select(F.col("line").alias("id"), "weight", sort)
+    keys = stored(keys.join(shared, "bucket", "left_semi").join(signed, "id"), "line-keys")
+
+    def close(a: Column, b: Column) -> Column:
+        most = most_edits(a["n"], b["n"], similarity)
+        changed = reduce(Column.__add__, (F.bit_count(a[f"s{i}"].bitwiseXOR(b[f"s{i}"])) for i in range(SKETCH_LONGS)))
+        return (F.abs(a["n"] - b["n"]) <= most) & (changed <= 2 * most)
+
+    a, b = (different.select(F.col("line").alias(c), F.col("coded").alias(f"coded_{c}")) for c in "ab")
 
-    ends = stored(pairs.select(F.col("a").alias("line")).union(pairs.select(F.col("b").alias("line"))).distinct(), "line-ends")
-    held = F.broadcast(ends) if ends.count() <= BROADCAST_LINES else ends
-    compared = lines.join(held, "line", "left_semi").select("line", word_letters(F.col("plain")).alias("coded"))
-    compared = stored(compared.groupBy("line").agg(F.min("coded").alias("coded")), "line-words")
-    a, b = (compared.select(F.col("line").alias(c), F.col("coded").alias(f"coded_{c}")) for c in "ab")
-    links = pairs.join(a, "a").join(b, "b").where(alike(F.col("coded_a"), F.col("coded_b"), similarity)).select("a", "b")
+    def linked(some: DataFrame) -> DataFrame:
+        return some.join(a, "a").join(b, "b").where(alike(F.col("coded_a"), F.col("coded_b"), similarity)).select("a", "b")
 
-    groups = connected_components(links).select(F.col("node").alias("line"), "label")
+    pairs = stored(bucket_pairs(keys, window, close=close), "line-pairs")
+    groups = linked_groups(stored(crowded(keys, window), "line-crowds"), pairs, linked, close)
+    groups = groups.select(F.col("node").alias("line"), "label")
     repeated = different.join(groups, "line", "left").withColumn("label", F.coalesce("label", "line"))
     kept = repeated.groupBy("label").agg(F.min("first").alias("kept"), F.sum("weight").alias("_n")).where(F.col("_n") > 1)
     repeated = repeated.join(kept, "label").select("line", "kept")
