@@ -49,7 +49,9 @@ def simhash(words: Column) -> Column:
     Counting each word once keeps the few words that every line has from deciding it.
     Narrow counters hold up to 127 words and take half as many passes as wide ones."""
     every = lambda hashes, width: reduce(Column.bitwiseOR, (_majorities(hashes, F.size(hashes), s, width) for s in range(width)))
-    fitting = lambda hashes: F.when(F.size(hashes) < 128, every(hashes, 8)).otherwise(every(hashes, 16))
+    fitting = lambda hashes: (
+        F.when(F.size(hashes) < 128, every(hashes, 8)).when(F.size(hashes) <= 32_000, every(hashes, 16)).otherwise(every(hashes, 32))
+    )
     return let(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), fitting)
 
 
