@@ -45,9 +45,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-#: Target weights of the training mix; sources of one language weigh the same.
+#: Target weights of the training mix; sources of one language weigh the same, and so do unknown and further languages.
 MIX_LEVELS = ("domain", "lang", "source")
-MIX_WEIGHTS = {"domain": {"long": 0.6, "short": 0.4}, "lang": {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}}
+MIX_WEIGHTS = {"domain": {"long": 0.6, "short": 0.4}, "lang": {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2, mixing.OTHERS: 0.1}}
 
 
 def with_domain(docs: DataFrame) -> DataFrame:

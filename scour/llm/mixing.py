@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from scour.sources.sinks import shared_scratch
 
+#: Names the weight that each value not named otherwise gets.
+OTHERS = "*"
 #: Up to this many leaves (a few MB) are broadcast; more are joined by shuffle.
 BROADCAST_LEAVES = 50_000
 #: The random order is cut into this many ranges, so that no task orders a whole leaf.
@@ -33,7 +35,7 @@ def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
     if not given:
         return F.lit(1.0)
     table = F.create_map(*map(F.lit, chain.from_iterable((k, float(v)) for k, v in given.items())))
-    return F.coalesce(table[F.col(level)], F.lit(0.0))
+    return F.coalesce(table[F.col(level)], F.lit(float(given.get(OTHERS, 0.0))))
 
 
 def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], total: float) -> DataFrame:
@@ -77,8 +79,8 @@ def mix_sources(
     """The chosen rows of ``docs`` with all their columns, ``n_tokens`` and ``copies``.
 
     ``levels`` names the columns of the tree from the root down; ``weights`` maps a level
-    to its values' weights. A value not named at a weighted level gets nothing, at a level
-    without weights all values weigh the same. The default total is the number of tokens
+    to its values' weights. A value not named at a weighted level gets the weight of ``OTHERS``,
+    or nothing if that isn't given; at a level without weights all values weigh the same. The default total is the number of tokens
     in ``docs``. ``copies`` says in how many epochs the row is taken, ``max_epochs`` at
     most; rows taken in none are left out. Documents stay whole: the one in which a
     budget ends is still taken. Null levels count as ``unknown``, and rows without
