@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.llm import chat, fingerprints, language, line_dedup, mixing, near_duplicates, neighbours, packing, secrets, substring_dedup
+from scour.llm import (
+    chat, fingerprints, language, lexical_search, line_dedup, mixing, near_duplicates, neighbours, packing, secrets, substring_dedup, toxicity,
+)
 from scour.sources.tables import Tables
 
 
@@ -106,3 +108,27 @@ def deduplicated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without passages of 20 words and more that occur earlier."""
     cut = substring_dedup.remove_repeated_spans(Tables(spark, tables_dir).documents)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Labelled texts that the toxicity classifier learns from, about.
+MOST_LABELS = 20_000
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the rest is held out."""
+    tables = Tables(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = tables.labels.where(F.col("toxic").isNotNull() & ~held_out).select("doc_id", "toxic")
+    share = min(1.0, MOST_LABELS / max(1, labels.count()))
+    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    docs = tables.documents.select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs.join(F.broadcast(labels), "doc_id"))  # MOST_LABELS bounds what is broadcast
+    scored = toxicity.score_toxicity(docs.withColumn("held_out", held_out), model)
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    tables = Tables(spark, tables_dir)
+    found = lexical_search.search_documents(tables.documents, tables.benchmark, query_id="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
