@@ -3,8 +3,9 @@
     python -m scour list
     python -m scour run <job> <tables_dir> <output_path> [--show N]
     python -m scour import-csv <files> <schema> <table> <staging>
+    python -m scour import-tables <csv_dir> <tables_dir> <quarantine>
     python -m scour snapshot <locations> <history> [--every INTERVAL --checkpoint DIR]
-    python -m scour weekly <landing> <rounds> <checkpoint> [--base TABLES_DIR --base-time TIME] [--every INTERVAL]
+    python -m scour weekly <landing> <rounds> <checkpoint> [--csv QUARANTINE] [--base TABLES_DIR --base-time TIME] [--every INTERVAL]
 
 ``<job>`` is a function of ``scour.jobs.income``, ``scour.jobs.life`` or
 ``scour.jobs.golf`` taking ``(spark, tables_dir)``. The Spark session comes from the
@@ -20,6 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from scour.jobs import golf, income, life
+from scour.jobs.imports import import_source_tables
 from scour.plans.golf import clean_rounds
 from scour.sources.csv import ingest_csv
 from scour.sources.sinks import append_rows
@@ -47,9 +49,13 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     schema = spark.createDataFrame([], args.schema).schema
-    accepted, rejects = ingest_csv(spark, args.files, schema, args.staging, multiLine=args.multi_line)
+    accepted, rejects = ingest_csv(spark, args.files, schema, args.staging)
     append_rows(accepted, args.table)
-    print(f"{accepted.count()} rows added, {rejects.count()} lines rejected")
+    print(f"{accepted.count()} rows added, {rejects.count()} records rejected")
+
+
+def import_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    import_source_tables(spark, args.csv_dir, args.tables_dir, args.quarantine).show(truncate=False)
 
 
 def load_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,8 +68,12 @@ def load_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_weekly(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.base:
         arrivals.stamp_base(clean_rounds(Tables(spark, args.base).golf_rounds), args.rounds, args.base_time)
-    schema = spark.read.parquet(args.landing).schema
-    arrivals.run_weekly_load(spark, args.landing, schema, args.rounds, args.checkpoint, every=args.every).awaitTermination()
+    if args.csv:
+        load = arrivals.run_csv_load(spark, args.landing, args.csv, args.rounds, args.checkpoint, every=args.every)
+    else:
+        schema = spark.read.parquet(args.landing).schema
+        load = arrivals.run_weekly_load(spark, args.landing, schema, args.rounds, args.checkpoint, every=args.every)
+    load.awaitTermination()
 
 
 def read_arguments(argv: list[str] | None) -> argparse.Namespace:
@@ -80,12 +90,13 @@ def read_arguments(argv: list[str] | None) -> argparse.Namespace:
     command("list", None, "list the jobs")
     run = command("run", run_job, "run a job and write its result", "job", "tables_dir", "output_path")
     run.add_argument("--show", type=int, default=0, help="also print the first N rows")
-    load = command("import-csv", import_csv, "append CSV files to a table", "files", "schema", "table", "staging")
-    load.add_argument("--multi-line", action="store_true", help="fields may hold line breaks inside quotes")
+    command("import-csv", import_csv, "append CSV files to a table", "files", "schema", "table", "staging")
+    command("import-tables", import_tables, "replace all source tables by their CSV exports", "csv_dir", "tables_dir", "quarantine")
     snapshot = command("snapshot", load_snapshots, "clean a full copy of the locations into a history", "locations", "history")
     snapshot.add_argument("--every", help="repeat at this interval, e.g. '2 minutes'")
     snapshot.add_argument("--checkpoint", help="folder for the state of the repeated load")
     weekly = command("weekly", load_weekly, "add newly landed rounds to the cleaned ones", "landing", "rounds", "checkpoint")
+    weekly.add_argument("--csv", metavar="QUARANTINE", help="the landed files are CSV; records that don't parse go to this folder")
     weekly.add_argument("--base", help="folder of tables whose cleaned rounds are stored first")
     weekly.add_argument("--base-time", help="load time of these, before the first arrival, e.g. 2026-01-01T00:00:00Z")
     weekly.add_argument("--every", help="repeat at this interval, e.g. '1 week'; else load what has landed and stop")

@@ -133,3 +133,8 @@ def course_hit_rates(spark: SparkSession, root: str) -> DataFrame:
 def score_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Eagles, birdies, pars, bogeys and worse per par over cleaned rounds."""
     return plan.score_type_counts(_clean(spark, root), _t(spark, root).golf_courses)
+
+
+def round_form(spark: SparkSession, root: str) -> DataFrame:
+    """Strokes over par of each round beside the average over the latest 20 rounds."""
+    return plan.round_form(_clean(spark, root), _t(spark, root).golf_courses)

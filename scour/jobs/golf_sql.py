@@ -128,3 +128,12 @@ SELECT par, count(*) AS holes,
   count(*) FILTER (WHERE score - par = 1) AS bogeys,
   count(*) FILTER (WHERE score - par >= 2) AS double_bogeys_or_worse
 FROM matched WHERE score IS NOT NULL GROUP BY par ORDER BY par NULLS FIRST"""
+
+ROUND_FORM_SQL = f"""
+WITH {ROUNDS_CLEAN_CTE},
+played AS (
+  SELECT date, min(course) AS course, count(*) AS holes, CAST(sum(score - par) AS BIGINT) AS to_par
+  FROM matched WHERE date IS NOT NULL AND score IS NOT NULL AND par IS NOT NULL GROUP BY date, {fold('course')})
+SELECT date, course, holes, to_par, CAST(18 * sum(to_par) OVER latest AS DOUBLE) / sum(holes) OVER latest AS form
+FROM played WINDOW latest AS (ORDER BY date, course ROWS 19 PRECEDING)
+ORDER BY date DESC, course"""

@@ -19,6 +19,7 @@ from scour.functions.text import folded, text_equals
 from scour.operators.aggregate import agg_rate, agg_rounded_mean, agg_rows, agg_sum, group_folded, sum_rule_counts
 from scour.operators.audit import find_duplicate_keys, out_of_range
 from scour.operators.dedup import all_columns_order, keep_first
+from scour.operators.ordering import sliding
 from scour.operators.repair import recode
 
 ROUND_COLUMNS = ["course", "date", "hole", "score", "fairway_hit", "gir", "putts"]
@@ -194,20 +195,35 @@ def rounds_with_par(rounds: DataFrame, courses: DataFrame) -> DataFrame:
     return rounds.join(c, cond, "inner").drop("_c_course", "_c_hole")
 
 
-def score_to_par(rounds: DataFrame, courses: DataFrame) -> DataFrame:
-    """Score minus par per course and day, over rounds joined to every tee of their hole."""
+def rounds_over_par(rounds: DataFrame, courses: DataFrame) -> DataFrame:
+    """Rounds with ``tees``, how many course rows of their hole have a par, and ``to_par``, the sum of
+    score minus par over these (NULL without a score or par). Rounds without a course row are left out."""
     # one course row per hole, so that extra tees don't multiply the rounds
     holes = courses.groupBy("course", "hole").agg(F.struct(F.count("par").alias("tees"), F.sum("par").alias("total")).alias("par"))
     to_par = F.when(F.col("par.tees") > 0, F.col("score") * F.col("par.tees") - F.col("par.total"))
-    out = group_folded(
-        rounds_with_par(rounds, holes),
-        ["course", "date"],
-        [agg_sum("to_par", to_par)],
-        fold=["course"],
-    )
+    return rounds_with_par(rounds, holes).withColumns({"tees": F.col("par.tees"), "to_par": to_par}).drop("par")
+
+
+def score_to_par(rounds: DataFrame, courses: DataFrame) -> DataFrame:
+    """Score minus par per course and day, over rounds joined to every tee of their hole."""
+    out = group_folded(rounds_over_par(rounds, courses), ["course", "date"], [agg_sum("to_par", "to_par")], fold=["course"])
     return out.orderBy(F.col("date").desc_nulls_last(), F.col("course").asc_nulls_first())
 
 
+def round_form(rounds: DataFrame, courses: DataFrame, n: int = 20) -> DataFrame:
+    """Strokes over par of every round beside the average over the latest ``n`` rounds, newest first.
+
+    A round is one course and date, with every course row of its holes counted; ``form`` is per
+    18 holes, so a round of nine weighs half. All rounds form one sequence by date and course.
+    """
+    scored = rounds_over_par(rounds.where("date IS NOT NULL AND score IS NOT NULL"), courses).where("tees > 0")
+    per_round = group_folded(scored, ["course", "date"], [agg_sum("holes", "tees"), agg_sum("to_par", "to_par")], fold=["course"])
+    latest = sliding(per_round, ["date", "course"], n, {"_over": F.sum("to_par"), "_holes": F.sum("holes")})
+    form = (F.lit(18) * F.col("_over") / F.col("_holes")).cast("double")
+    out = latest.select("date", "course", "holes", "to_par", form.alias("form"))
+    return out.orderBy(F.col("date").desc(), F.col("course").asc())
+
+
 def score_by_par(rounds: DataFrame, courses: DataFrame) -> DataFrame:
     """Mean score per par, over rounds joined to every tee of their hole."""
     # the join then sees one row per hole, however many rounds a course has

@@ -12,7 +12,7 @@ def test_import_csv_appends_good_lines(spark, tmp_path, capsys):
     for run in ("1", "2"):
         args = [str(tmp_path / "in.csv"), "course string, hole int", str(tmp_path / "courses"), str(tmp_path / run)]
         assert main(["import-csv", *args]) == 0
-    assert "2 rows added, 1 lines rejected" in capsys.readouterr().out
+    assert "2 rows added, 1 records rejected" in capsys.readouterr().out
     found = spark.read.parquet(str(tmp_path / "courses")).collect()
     assert sorted(map(tuple, found)) == [("", 3), ("", 3), ("A", 1), ("A", 1)]
 

@@ -164,3 +164,59 @@ def test_scheduled_snapshots_write_whole_loads(spark, sf0001):
     per_load = [r["count"] for r in hist.groupBy("time_stamp").count().collect()]
     expected = snapshots.clean_income_snapshot(spark.read.parquet(source), "2026-01-01 00:00:00").count()
     assert per_load and set(per_load) == {expected}
+
+
+def test_new_checkpoint_folder_neither_doubles_nor_deletes_rows(spark):
+    root = tempfile.mkdtemp(prefix="checkpoints-")
+    base = spark.createDataFrame(BASE, "course string, date string, hole int, score int, fairway_hit string, gir string, putts int")
+    arrivals.stamp_base(golf.clean_rounds(base), f"{root}/rounds", "2026-01-01T00:00:00Z")
+
+    def load(checkpoint):
+        arrivals.run_weekly_load(
+            spark, f"{root}/landing/*", ARRIVAL_SCHEMA, f"{root}/rounds", f"{root}/{checkpoint}", f"{root}/summary"
+        ).awaitTermination()
+        return arrivals.read_table(spark, f"{root}/rounds"), arrivals.read_summary(spark, f"{root}/summary")
+
+    _land(spark, f"{root}/landing", [0])
+    first = _keys(load("one")[0])
+    # made-up rows of the same week: a repeated hole, a new one, and one without a date
+    late = [("North", "02/01/2026", 1, 8, "Y", "N", 2, WEEK_1), ("North", "02/01/2026", 5, 4, "Y", "N", 2, WEEK_1),
+            ("North", None, 2, 3, "", "Y", 1, WEEK_1)]
+    spark.createDataFrame(late, ARRIVAL_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/week=late")
+    expected = sorted([*first, ("North", "2026-01-02", 5, 4, 2, "Y", "N"), ("North", "None", 2, 3, 1, None, "Y")])
+    for checkpoint in ("two", "three", "one"):
+        table, summary = load(checkpoint)
+        assert _keys(table) == expected
+        assert [tuple(r)[1:] for r in summary.collect()] == [(8, 6, 1, 5)]
+
+
+CSV_FILES = {
+    "a": 'course,date,hole,score,fairway_hit,gir,putts,arrived_at\n"North","02/01/2026",1,4,"y","N",2,2026-01-05T05:00:00Z\n'
+    '"North","02/01/2026",2,n/a,"y","N",2,2026-01-05T05:00:00Z\n',
+    # other order of columns, and a line break in a name
+    "b": '﻿Arrived_At,putts,gir,fairway_hit,score,hole,date,course\n2026-01-05T05:00:00Z,1,"Y","",3,1,"03/01/2026","Old\nMill"\n'
+    '2026-01-05T05:00:00Z,1,"Y",,9,1,"2/1/2026","north"\n',
+    "late": 'course,date,hole,score,fairway_hit,gir,putts,arrived_at\n"North","02/01/2026",1,7,"Y","N",2,2026-01-05T05:00:00Z\n'
+    '"North","02/01/2026",3,5,"Y","N",2,2026-01-05T05:00:00Z\n',
+}
+
+
+def test_csv_files_of_a_week_are_loaded_once(spark, tmp_path):
+    base = spark.createDataFrame(BASE, "course string, date string, hole int, score int, fairway_hit string, gir string, putts int")
+    rounds, landing = str(tmp_path / "rounds"), tmp_path / "landing"
+    arrivals.stamp_base(golf.clean_rounds(base), rounds, "2026-01-01T00:00:00Z")
+    landing.mkdir()
+
+    def load(*names):
+        for name in names:
+            (landing / f"{name}.csv").write_text(CSV_FILES[name], encoding="utf-8")
+        arrivals.run_csv_load(spark, str(landing), str(tmp_path / "bad"), rounds, str(tmp_path / "state")).awaitTermination()
+        added = arrivals.read_table(spark, rounds).where("time_stamp > '2026-01-02'")
+        return sorted((r.course, str(r.date), r.hole, r.score) for r in added.collect())
+
+    first = [("North", "2026-01-02", 1, 4), ("Old\nMill", "2026-01-03", 1, 3)]
+    assert load("a", "b") == first
+    assert load() == first
+    assert load("late") == sorted([*first, ("North", "2026-01-02", 3, 5)])
+    [bad] = spark.read.parquet(str(tmp_path / "bad")).collect()
+    assert bad.line == '"North","02/01/2026",2,n/a,"y","N",2,2026-01-05T05:00:00Z' and bad.file.endswith("a.csv")

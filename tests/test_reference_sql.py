@@ -12,7 +12,7 @@ ORDERED = {
     "income_type_counts", "top_states_by_land", "top_states_by_water", "lowest_income_states",
     "highest_income_states", "income_by_type", "income_by_city", "life_range_by_country", "life_by_year",
     "life_vs_bmi", "course_hole_fanout", "length_by_course", "length_by_par", "score_to_par", "score_by_par",
-    "score_type_counts",
+    "score_type_counts", "round_form",
 }
 APPROXIMATE = {"approx_cities_per_state"}
 
