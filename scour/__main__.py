@@ -4,11 +4,11 @@
     python -m scour run <job> <tables_dir> <output_path> [--show N]
     python -m scour import-csv <files> <schema> <table> <staging>
     python -m scour import-tables <csv_dir> <tables_dir> <quarantine>
-    python -m scour snapshot <locations> <history> [--every INTERVAL --checkpoint DIR]
+    python -m scour snapshot <locations> <history> [--versions DIR] [--every INTERVAL --checkpoint DIR]
     python -m scour weekly <landing> <rounds> <checkpoint> [--csv QUARANTINE] [--base TABLES_DIR --base-time TIME] [--every INTERVAL]
 
-``<job>`` is a function of ``scour.jobs.income``, ``scour.jobs.life`` or
-``scour.jobs.golf`` taking ``(spark, tables_dir)``. The Spark session comes from the
+``<job>`` is a function of ``scour.jobs.income``, ``scour.jobs.life``,
+``scour.jobs.golf`` or ``scour.jobs.audits`` taking ``(spark, tables_dir)``. The Spark session comes from the
 environment (``spark-submit`` settings or a local default).
 """
 
@@ -20,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from scour.jobs import golf, income, life
+from scour.jobs import audits, golf, income, life
 from scour.jobs.imports import import_source_tables
 from scour.plans.golf import clean_rounds
 from scour.sources.csv import ingest_csv
@@ -31,7 +31,7 @@ from scour.streaming import arrivals, snapshots
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (income, life, golf):
+    for module in (income, life, golf, audits):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
@@ -60,9 +60,11 @@ def import_tables(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.every:
-        snapshots.schedule_snapshots(spark, args.locations, args.history, args.checkpoint, args.every).awaitTermination()
+        snapshots.schedule_snapshots(
+            spark, args.locations, args.history, args.checkpoint, args.every, args.versions
+        ).awaitTermination()
     else:
-        snapshots.load_snapshot(spark.read.parquet(args.locations), args.history)
+        snapshots.load_snapshot(spark.read.parquet(args.locations), args.history, versions_path=args.versions)
 
 
 def load_weekly(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,6 +96,7 @@ def read_arguments(argv: list[str] | None) -> argparse.Namespace:
     command("import-tables", import_tables, "replace all source tables by their CSV exports", "csv_dir", "tables_dir", "quarantine")
     snapshot = command("snapshot", load_snapshots, "clean a full copy of the locations into a history", "locations", "history")
     snapshot.add_argument("--every", help="repeat at this interval, e.g. '2 minutes'")
+    snapshot.add_argument("--versions", help="also keep the periods in which each location stayed the same in this folder")
     snapshot.add_argument("--checkpoint", help="folder for the state of the repeated load")
     weekly = command("weekly", load_weekly, "add newly landed rounds to the cleaned ones", "landing", "rounds", "checkpoint")
     weekly.add_argument("--csv", metavar="QUARANTINE", help="the landed files are CSV; records that don't parse go to this folder")

@@ -210,3 +210,13 @@ def income_by_city(spark: SparkSession, root: str) -> DataFrame:
     return plan.income_by_city(_joinable(spark, root), _stats(spark, root))
 
 
+
+
+def weighted_income_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted mean income and its spread for the nation and every state, county and city."""
+    return plan.weighted_income_rollup(_detail(spark, root))
+
+
+def income_nearest_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Income of locations without statistics, estimated from the nearest one that has them."""
+    return plan.nearest_estimates(_clean(spark, root), _detail(spark, root))

@@ -145,3 +145,38 @@ UNION ALL SELECT 'state_georia', count(*) FROM pairs WHERE new_state = 'Georgia'
 UNION ALL SELECT 'state_alabama', count(*) FROM pairs WHERE new_state = 'Alabama' AND old_state IS DISTINCT FROM 'Alabama'
 UNION ALL SELECT 'place_autaugaville', count(*) FROM pairs WHERE new_place IS DISTINCT FROM old_place
 UNION ALL SELECT 'type_borough', count(*) FROM pairs WHERE new_type IS DISTINCT FROM old_type"""
+
+_ROLLUP_MEASURES = """count(*) AS rows, sum(sum_w) AS weight, sum(sum_w * mean) / sum(sum_w) AS weighted_mean,
+  sqrt(greatest(sum(sum_w * (1.0 * stdev * stdev + pow(mean - m, 2))) / sum(sum_w) - pow(sum(sum_w * (mean - m)) / sum(sum_w), 2), 0)) AS weighted_stdev"""
+
+
+def _rollup_level(level: str, grouped: list[str], shown: list[str]) -> str:
+    """``m`` is the group's mean, so that the squares stay small."""
+    by = f"PARTITION BY {', '.join(grouped)}" if grouped else ""
+    return f"""SELECT '{level}' AS level, {', '.join(shown)}, {_ROLLUP_MEASURES}
+FROM (SELECT *, sum(sum_w * mean) OVER ({by}) / sum(sum_w) OVER ({by}) AS m FROM weighted) {'GROUP BY ' + ', '.join(grouped) if grouped else 'HAVING count(*) > 0'}"""
+
+
+_COUNTY, _CITY = fold("county"), fold("city")
+WEIGHTED_INCOME_ROLLUP_SQL = f"""
+WITH {INCOME_DETAIL_CTE},
+weighted AS (
+  SELECT *, min(county) OVER (PARTITION BY state_code, {_COUNTY}) AS county_name,
+    min(city) OVER (PARTITION BY state_code, {_COUNTY}, {_CITY}) AS city_name
+  FROM detail WHERE stdev IS NOT NULL AND sum_w > 0)
+{_rollup_level('nation', [], ['NULL AS state_code', 'NULL AS county', 'NULL AS city'])}
+UNION ALL {_rollup_level('state', ['state_code'], ['state_code', 'NULL', 'NULL'])}
+UNION ALL {_rollup_level('county', ['state_code', _COUNTY], ['state_code', 'min(county_name)', 'NULL'])}
+UNION ALL {_rollup_level('city', ['state_code', _COUNTY, _CITY], ['state_code', 'min(county_name)', 'min(city_name)'])}"""
+
+INCOME_NEAREST_ESTIMATES_SQL = f"""
+WITH {INCOME_DETAIL_CTE},
+donors AS (SELECT row_id, any_value(lat) AS lat, any_value(lon) AS lon, avg(mean) AS income FROM detail GROUP BY row_id),
+lacking AS (SELECT * FROM clean WHERE row_id NOT IN (SELECT row_id FROM donors)),
+met AS (
+  SELECT l.row_id, d.row_id AS donor, d.income,
+    2 * 6371 * asin(sqrt(least(1.0, pow(sin(radians(d.lat - l.lat) / 2), 2)
+      + cos(radians(l.lat)) * cos(radians(d.lat)) * pow(sin(radians(d.lon - l.lon) / 2), 2)))) AS km
+  FROM lacking l JOIN donors d ON l.lat IS NOT NULL AND l.lon IS NOT NULL AND d.lat IS NOT NULL AND d.lon IS NOT NULL),
+best AS (SELECT row_id, min((round(km, 9), donor, income, km)) AS b FROM met GROUP BY row_id)
+SELECT l.row_id, l.id, b[2] AS donor_row_id, b[4] AS distance_km, b[3] AS estimated_mean FROM lacking l LEFT JOIN best USING (row_id)"""

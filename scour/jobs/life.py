@@ -162,3 +162,13 @@ def status_classifier(spark: SparkSession, root: str) -> DataFrame:
 def life_status_switches(spark: SparkSession, root: str) -> DataFrame:
     """Countries whose development status changes between years, with the year of change."""
     return plan.status_switches(_clean(spark, root))
+
+
+def life_trend_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """First and last known life expectancy of each country, and its yearly trend."""
+    return plan.life_trend_by_country(_clean(spark, root))
+
+
+def life_fill_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well the filling rules would find known statuses and life expectancies again."""
+    return plan.life_fill_accuracy(Tables(spark, root).life_expectancy)

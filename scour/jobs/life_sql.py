@@ -200,3 +200,35 @@ WITH {LIFE_CLEAN_CTE}, s AS (
          lag(status) OVER (PARTITION BY {fold('country')} ORDER BY year) AS from_status, status AS to_status
   FROM panel WHERE status <> '')
 SELECT * FROM s WHERE from_status IS NOT NULL AND {fold('from_status')} <> {fold('to_status')}"""
+
+LIFE_TREND_BY_COUNTRY_SQL = f"""
+WITH {LIFE_CLEAN_CTE}
+SELECT min(country) AS country, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+  CAST(arg_min(life, year) AS DOUBLE) AS first_life, CAST(arg_max(life, year) AS DOUBLE) AS last_life,
+  CAST(arg_max(life, year) - arg_min(life, year) AS DOUBLE) AS change, round(regr_slope(CAST(life AS DOUBLE), year), 6) AS yearly_trend
+FROM panel WHERE life > 0 GROUP BY {fold('country')} HAVING count(*) > 1"""
+
+# Every known value is looked up among the other rows of its country, one by one.
+_HALF_EVEN = "(CASE WHEN abs(x * 10 - floor(x * 10) - 0.5) < 1e-7 THEN 2 * round(x * 5) ELSE round(x * 10) END / 10)"
+LIFE_FILL_ACCURACY_SQL = f"""
+WITH {LIFE_CLEAN_CTE},
+given AS (SELECT {fold('country')} AS c, year, status, TRY_CAST(life_expectancy AS DECIMAL(30,4)) AS v FROM keyed),
+hidden_status AS (
+  SELECT g.status, bool_or({fold('o.status')} = 'developing') AS developing, bool_or({fold('o.status')} = 'developed') AS developed
+  FROM given g LEFT JOIN given o ON o.c = g.c AND o.year <> g.year WHERE g.status IN ('Developing', 'Developed') GROUP BY g.c, g.year, g.status),
+filled_status AS (SELECT status, CASE WHEN developing THEN 'Developing' WHEN developed THEN 'Developed' END AS f FROM hidden_status),
+near AS (
+  SELECT CAST(g.v AS DOUBLE) AS v, CAST(p.v + n.v AS DOUBLE) / 2 AS x
+  FROM given g LEFT JOIN given p ON p.c = g.c AND p.year = g.year - 1 LEFT JOIN given n ON n.c = g.c AND n.year = g.year + 1 WHERE g.v > 0),
+bounds AS (
+  SELECT g.c, g.year, g.v, max(o.year) FILTER (WHERE o.year < g.year) AS a, min(o.year) FILTER (WHERE o.year > g.year) AS b
+  FROM given g LEFT JOIN given o ON o.c = g.c AND o.v IS NOT NULL WHERE g.v > 0 GROUP BY g.c, g.year, g.v),
+line AS (
+  SELECT CAST(g.v AS DOUBLE) AS v, CAST(p.v AS DOUBLE) + CAST(n.v - p.v AS DOUBLE) * (g.year - g.a) / (g.b - g.a) AS x
+  FROM bounds g LEFT JOIN given p ON p.c = g.c AND p.year = g.a LEFT JOIN given n ON n.c = g.c AND n.year = g.b),
+guesses AS (
+  SELECT 'life_neighbours' AS rule, v, {_HALF_EVEN} AS f FROM near UNION ALL SELECT 'life_linear', v, {_HALF_EVEN} FROM line)
+SELECT 'status' AS rule, count(*) AS tested, count(f) AS filled, count(*) FILTER (WHERE f = status) AS correct, NULL::DOUBLE AS mean_error FROM filled_status
+UNION ALL
+SELECT r.rule, count(v), count(f), count(*) FILTER (WHERE abs(f - v) < 1e-7), avg(abs(f - v))
+FROM (VALUES ('life_neighbours'), ('life_linear')) r(rule) LEFT JOIN guesses USING (rule) GROUP BY r.rule"""

@@ -9,7 +9,7 @@ count is bounded by the fixed span of years once repeated entity-periods are rem
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scour.functions.numbers import to_decimal
@@ -84,6 +84,13 @@ def preview_neighbours(df: DataFrame, col: str, entity: str, time: str, places:
     )
 
 
+def neighbours_mean(col: str, entity: str, time: str, places: int = 1, fold: bool = True) -> Column:
+    """The mean of the previous and next period's numbers, rounded half to even; NULL unless both are numbers."""
+    prev_w, next_w = neighbour_frames(entity, time, fold)
+    value = to_decimal(col, blank="null")
+    return F.bround((F.max(value).over(prev_w) + F.max(value).over(next_w)) / F.lit(2), places)
+
+
 def interpolate_gaps(df: DataFrame, col: str, entity: str, time: str, places: int = 1, fold: bool = True) -> DataFrame:
     """Write the mean of the previous and next period into each ``''`` of ``col``.
 
@@ -91,15 +98,25 @@ def interpolate_gaps(df: DataFrame, col: str, entity: str, time: str, places: in
     number; ``''`` and junk are not). The values used are those before filling. The
     mean is rounded half to even and written with ``places`` decimals.
     """
-    prev_w, next_w = neighbour_frames(entity, time, fold)
-    value = to_decimal(col, blank="null")
-    mean = F.bround((F.max(value).over(prev_w) + F.max(value).over(next_w)) / F.lit(2), places)
-    text = mean.cast(f"decimal(30,{places})").cast("string")
+    text = neighbours_mean(col, entity, time, places, fold).cast(f"decimal(30,{places})").cast("string")
     c = F.col(col)
     eligible = ~any_null([entity, time]) & (c == F.lit(""))
     return df.withColumn(col, F.when(eligible & text.isNotNull(), text).otherwise(c))
 
 
+def with_line_value(df: DataFrame, col: str, entity: str, time: str, places: int, name: str) -> DataFrame:
+    """``df`` with ``name``: where the straight line between the nearest earlier and later numbers
+    of ``col`` passes a row, rounded half to even. The row's own value plays no part."""
+    w = entity_window(entity, time)
+    value = to_decimal(col, blank="null")
+    known = F.when(value.isNotNull(), F.struct(F.col(time).alias("t"), value.alias("v")))
+    before = F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first(known, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+    ta, va, tb, vb = F.col("_before.t"), F.col("_before.v"), F.col("_after.t"), F.col("_after.v")
+    passed = va + (vb - va) * (F.col(time) - ta).cast("decimal(10,0)") / (tb - ta).cast("decimal(10,0)")
+    return df.withColumns({"_before": before, "_after": after}).withColumn(name, F.bround(passed, places)).drop("_before", "_after")
+
+
 def interpolate_linear(df: DataFrame, col: str, entity: str, time: str, places: int = 1) -> DataFrame:
     """Straight-line fill of each ``''`` between the nearest earlier and later numbers.
 
@@ -107,18 +124,9 @@ def interpolate_linear(df: DataFrame, col: str, entity: str, time: str, places:
     arithmetic. Missing periods and other blanks do not stop the search; a blank without
     a number on both sides stays blank.
     """
-    w = entity_window(entity, time)
-    value = to_decimal(col, blank="null")
-    known = F.when(value.isNotNull(), F.struct(F.col(time).alias("t"), value.alias("v")))
-    before = F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first(known, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
     alone = df.where(F.col(entity).isNull())  # never filled, and not one entity to be gathered in a task
-    tmp = df.where(F.col(entity).isNotNull()).withColumns({"_before": before, "_after": after})
-    ta, va = F.col("_before.t"), F.col("_before.v")
-    tb, vb = F.col("_after.t"), F.col("_after.v")
-    t = F.col(time)
-    interp = va + (vb - va) * (t - ta).cast("decimal(10,0)") / (tb - ta).cast("decimal(10,0)")
-    text = F.bround(interp, places).cast(f"decimal(30,{places})").cast("string")
+    tmp = with_line_value(df.where(F.col(entity).isNotNull()), col, entity, time, places, "_line")
+    text = F.col("_line").cast(f"decimal(30,{places})").cast("string")
     c = F.col(col)
-    eligible = ~any_null([entity, time]) & (c == F.lit("")) & ta.isNotNull() & tb.isNotNull()
-    return tmp.withColumn(col, F.when(eligible, text).otherwise(c)).drop("_before", "_after").unionByName(alone)
+    eligible = ~any_null([entity, time]) & (c == F.lit("")) & text.isNotNull()
+    return tmp.withColumn(col, F.when(eligible, text).otherwise(c)).drop("_line").unionByName(alone)

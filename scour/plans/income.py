@@ -7,12 +7,13 @@ snapshot variant also upper-cases the names and merges ``CPD`` into ``CDP``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scour.functions.text import text_equals
+from scour.functions.text import folded, text_equals
 from scour.operators.aggregate import agg_count, agg_rounded_mean, agg_sum, group_folded, sum_rule_counts
 from scour.operators.dedup import keep_first
+from scour.operators.nearest import nearest_on_sphere
 from scour.operators.repair import recode
 
 INCOME_COLUMNS = [
@@ -181,3 +182,55 @@ def income_by_city(clean: DataFrame, stats: DataFrame) -> DataFrame:
         F.col("state_name").asc_nulls_first(),
         F.col("city").asc_nulls_first(),
     )
+
+
+#: Weights are added up as whole millionths, so that every level of a rollup has exactly the sum of the one below.
+WEIGHT = "decimal(38,6)"
+
+
+def weighted_income_rollup(detail: DataFrame) -> DataFrame:
+    """Weighted mean income and its spread for the nation and every state, county and city.
+
+    A location's spread counts as well as the distance of its mean from the group's. County
+    and city compare ignoring case and accents; each shows one spelling at all levels.
+    """
+    rows = detail.where(F.col("stdev").isNotNull() & (F.col("sum_w") > 0))
+    w, whole = F.col("sum_w").cast("decimal(18,6)"), lambda c: F.col(c).cast("decimal(19,0)")
+    square = lambda c: (whole(c) * whole(c)).cast("decimal(20,0)")
+    sums = {"_rows": F.count("*"), "_w": F.sum(w), "_wm": F.sum(w * whole("mean")), "_wmm": F.sum(w * square("mean")), "_wss": F.sum(w * square("stdev"))}
+    added = [F.sum(c).cast("bigint" if c == "_rows" else WEIGHT).alias(c) for c in sums]
+    exact = rows.groupBy("state_code", "county", "city").agg(*(s.cast("bigint" if c == "_rows" else WEIGHT).alias(c) for c, s in sums.items()))
+    county, city = folded("county").alias("_county"), folded("city").alias("_city")
+    cities = exact.groupBy("state_code", county, city).agg(F.min("county").alias("county"), F.min("city").alias("city"), *added)
+    cities = cities.withColumn("county", F.min("county").over(Window.partitionBy("state_code", "_county")))
+    counties = cities.groupBy("state_code", "_county").agg(F.min("county").alias("county"), *added)
+    states = counties.groupBy("state_code").agg(*added)
+    nation = states.groupBy(F.lit("nation").alias("level")).agg(*added)
+
+    # around the nearest whole number to the mean, the sums of squares stay exact and small
+    mean = F.col("_wm").cast("double") / F.col("_w").cast("double")
+    center = F.round(mean).cast("decimal(12,0)")
+    off = (F.col("_wm") - (center * F.col("_w")).cast(WEIGHT)).cast(WEIGHT)
+    squares = F.col("_wmm") - (center * (F.col("_wm") + off).cast(WEIGHT)).cast(WEIGHT)
+    per_weight = lambda c: c.cast("double") / F.col("_w").cast("double")
+    spread = per_weight(squares) + per_weight(F.col("_wss")) - F.pow(per_weight(off), 2)
+    out = nation.unionByName(states.withColumn("level", F.lit("state")), allowMissingColumns=True)
+    out = out.unionByName(counties.drop("_county").withColumn("level", F.lit("county")), allowMissingColumns=True)
+    out = out.unionByName(cities.drop("_county", "_city").withColumn("level", F.lit("city")), allowMissingColumns=True)
+    return out.select(
+        "level", "state_code", "county", "city", F.col("_rows").alias("rows"), F.col("_w").cast("double").alias("weight"),
+        mean.alias("weighted_mean"), F.sqrt(F.greatest(spread, F.lit(0.0))).alias("weighted_stdev"),
+    )
+
+
+def nearest_estimates(clean: DataFrame, detail: DataFrame) -> DataFrame:
+    """Mean income of each location without statistics, taken from the nearest one that has them.
+
+    Without a place, or without any donor, the estimate is NULL."""
+    donors = detail.groupBy("row_id").agg(F.first("lat").alias("lat"), F.first("lon").alias("lon"), F.avg("mean").alias("estimated_mean"))
+    lacking = clean.join(donors.select("row_id"), "row_id", "left_anti").select("row_id", "id", "lat", "lon")
+    ids = lambda df: df.select(F.col("row_id").alias("id"), "lat", "lon")
+    near = nearest_on_sphere(ids(lacking), ids(donors)).select(F.col("id").alias("row_id"), F.col("nearest_id").alias("donor_row_id"), "distance_km")
+    incomes = donors.select(F.col("row_id").alias("donor_row_id"), "estimated_mean")
+    out = lacking.join(near, "row_id", "left").join(incomes, "donor_row_id", "left")
+    return out.select("row_id", "id", "donor_row_id", "distance_km", "estimated_mean")

@@ -20,7 +20,7 @@ from scour.functions.numbers import rounded_mean, rounded_mean_from, scaled_unit
 from scour.functions.text import folded, text_equals
 from scour.operators import impute
 from scour.operators._util import any_null
-from scour.operators.aggregate import agg_max, agg_min, agg_rounded_mean, group_folded, sum_rule_counts
+from scour.operators.aggregate import Agg, agg_max, agg_min, agg_rows, agg_sum, agg_rounded_mean, group_folded, sum_rule_counts
 
 LIFE_COLUMNS = [
     "row_id", "country", "year", "status", "life_expectancy", "adult_mortality",
@@ -236,3 +236,65 @@ def status_switches(clean: DataFrame) -> DataFrame:
     stepped = rows.select(label.alias("country"), "year", prev.alias("from_status"), F.col("status").alias("to_status"))
     changed = folded("from_status") != folded("to_status")
     return stepped.where(F.col("from_status").isNotNull() & changed)
+
+
+def life_trend_by_country(clean: DataFrame) -> DataFrame:
+    """How far each country's life expectancy moved over its known years, and how fast.
+
+    ``yearly_trend`` is the slope of the least-squares line. It comes from exact sums, which
+    merge per spelling and task. Countries need two known years.
+    """
+    rows = report_input(clean).where(F.col("life") > 0).withColumns(
+        {"_x": F.col("year").cast("decimal(10,0)"), "_y": F.col("life").cast("decimal(12,4)")}
+    )
+    at = F.struct("year", "_y")
+    sums = {"sx": F.col("_x"), "sy": F.col("_y"), "sxy": F.col("_x") * F.col("_y"), "sxx": F.col("_x") * F.col("_x")}
+    exact = [agg_sum(name, c, "decimal(30,4)") for name, c in sums.items()]
+    out = group_folded(rows, ["country"], [agg_rows("years"), agg_min("first", at), agg_max("last", at), *exact]).where("years > 1")
+    n, number = F.col("years"), lambda c: F.col(c).cast("decimal(18,4)")
+    # both parts are exact: life has four decimals at most, and years are whole
+    rise = (n * F.col("sxy")).cast("decimal(38,4)") - (F.col("sx").cast("decimal(18,0)") * number("sy")).cast("decimal(38,4)")
+    run = (n * F.col("sxx")).cast("decimal(38,0)") - (F.col("sx") * F.col("sx")).cast("decimal(38,0)")
+    return out.select(
+        "country", "years", F.col("first.year").alias("first_year"), F.col("last.year").alias("last_year"),
+        F.col("first._y").cast("double").alias("first_life"), F.col("last._y").cast("double").alias("last_life"),
+        (F.col("last._y") - F.col("first._y")).cast("double").alias("change"),
+        F.round(rise.cast("double") / run.cast("double"), 6).alias("yearly_trend"),
+    )
+
+
+def life_fill_accuracy(raw: DataFrame) -> DataFrame:
+    """How often each filling rule would find a known value again if that alone were hidden.
+
+    No value is hidden for real. A status would be filled from the country's other rows, so their
+    counts tell; and neither rule for life expectancy reads the row that it fills.
+    """
+    kept = dedup_panel(raw.where(_keyed(raw)))
+    everywhere = Window.partitionBy(folded("country"))
+    others = {
+        value: F.sum(F.when(text_equals("status", value), 1).otherwise(0)).over(everywhere) - F.when(F.col("status") == value, 1).otherwise(0)
+        for value in STATUS_PRIORITY
+    }
+    status = F.when(F.lit(False), F.lit(None).cast("string"))
+    for value, n in others.items():
+        status = status.when(F.coalesce(n, F.lit(0)) > 0, F.lit(value))
+    rows = kept.withColumns({"_status": status, "_neighbours": impute.neighbours_mean("life_expectancy", "country", "year")})
+    rows = impute.with_line_value(rows, "life_expectancy", "country", "year", 1, "_linear")
+    life = to_decimal("life_expectancy", blank="null")
+    known_status, known_life, none = F.col("status").isin(STATUS_PRIORITY), life > 0, F.lit(None).cast("decimal(30,4)")
+    rules = {
+        "status": (known_status, F.col("_status"), F.col("_status") == F.col("status"), none),
+        "life_neighbours": (known_life, F.col("_neighbours"), F.col("_neighbours") == life, F.abs(F.col("_neighbours") - life)),
+        "life_linear": (known_life, F.col("_linear"), F.col("_linear") == life, F.abs(F.col("_linear") - life)),
+    }
+    counted = []
+    for rule, (known, filled, right, error) in rules.items():
+        filled = known & filled.isNotNull()
+        total = F.sum(F.when(filled, error.cast("decimal(20,4)")))
+        counted.append(
+            F.struct(
+                F.lit(rule).alias("rule"), F.count_if(known).alias("tested"), F.count_if(filled).alias("filled"),
+                F.count_if(filled & right).alias("correct"), (total.cast("double") / F.nullif(F.count_if(filled), F.lit(0))).alias("mean_error"),
+            )
+        )
+    return rows.agg(F.array(*counted).alias("_r")).select(F.inline("_r"))

@@ -21,22 +21,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scour.plans.income import clean_income_snapshot
 from scour.sources.sinks import append_stamped
-from scour.streaming._time import UTC, ts_literal
+from scour.streaming._time import UTC, load_epoch, ts_literal
+from scour.streaming.versions import update_versions
 
 PARTITION = "load_epoch"
 
 
-def load_snapshot(source: DataFrame, history_path: str, load_ts=None) -> None:
+def load_snapshot(source: DataFrame, history_path: str, load_ts=None, versions_path: str | None = None) -> None:
     """Clean one full copy of ``source`` stamped ``load_ts`` into its own partition.
 
     The history table is created by the first load; a load time run again replaces
     only its own partition. Without ``load_ts`` the clock is read once, to the second,
-    so every row of the load carries the same time.
+    so every row of the load carries the same time. With ``versions_path``, the versions
+    there are then brought up to date (see :mod:`scour.streaming.versions`).
     """
     if load_ts is None:
         load_ts = dt.datetime.now(UTC).replace(microsecond=0)
     cleaned = clean_income_snapshot(source, ts_literal(load_ts)).drop("time_stamp")
     append_stamped(cleaned, history_path, load_ts, "time_stamp", PARTITION)
+    if versions_path is not None:
+        loaded = source.sparkSession.read.parquet(history_path).where(F.col(PARTITION) == load_epoch(load_ts))
+        update_versions(loaded, versions_path, load_ts)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -58,6 +63,7 @@ def schedule_snapshots(
     history_path: str,
     checkpoint_path: str,
     every: str = "2 minutes",
+    versions_path: str | None = None,
 ) -> StreamingQuery:
     """Run :func:`load_snapshot` on the whole source every ``every``."""
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
@@ -67,7 +73,7 @@ def schedule_snapshots(
         if row is None or row["t"] is None:
             return
         load_ts = dt.datetime.fromtimestamp(row["t"], tz=UTC)
-        load_snapshot(spark.read.parquet(source_path), history_path, load_ts)
+        load_snapshot(spark.read.parquet(source_path), history_path, load_ts, versions_path)
 
     return (
         ticks.writeStream.foreachBatch(run)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from scour.jobs import golf, golf_sql, income, income_sql, life, life_sql
+from scour.jobs import audits, audits_sql, golf, golf_sql, income, income_sql, life, life_sql
 from helpers import duck, rows, same_bag
 
 #: Jobs whose rows come in a stated order.
@@ -17,7 +17,7 @@ ORDERED = {
 APPROXIMATE = {"approx_cities_per_state"}
 
 JOBS, REFERENCE_SQL = {}, {}
-for jobs, sql in ((income, income_sql), (life, life_sql), (golf, golf_sql)):
+for jobs, sql in ((audits, audits_sql), (income, income_sql), (life, life_sql), (golf, golf_sql)):
     for constant, text in vars(sql).items():
         if constant.endswith("_SQL"):
             name = constant.removesuffix("_SQL").lower()
