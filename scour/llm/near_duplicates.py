@@ -21,8 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scour.llm.linking import bucket_pairs, crowded, linked_groups
-from scour.sources.sinks import shared_scratch
+from scour.llm.linking import bucket_pairs, crowded, linked_groups, shared_keys, with_weight
+from scour.sources.sinks import shared_scratch, stored
 
 SHINGLE = 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -157,8 +157,9 @@ def near_duplicate_classes(
     one row is marked. Other columns are ignored.
 
     A pair of similarity 0.8 shares a band with a probability over 0.9999. Texts are
-    compared once however many copies they have, and within a bucket as ``linked_groups``
-    says, so copies of one original cost time in proportion to their number.
+    compared once however many copies they have, and in buckets of more than nine texts only with
+    neighbours and representatives, as ``linked_groups`` says. So copies of one original cost time in proportion
+    to their number, and a link between two of them can be missed where both differ from the original.
     """
     shared_scratch(docs.sparkSession)
     own = docs.select(F.col(doc_id).alias("doc_id"), word_hashes(F.col(text)).alias("words"))
@@ -175,16 +176,15 @@ def near_duplicate_classes(
     signed = own.where(F.size("words") > 0).select("node", "words").mapInPandas(
         sign, "node bigint, buckets array<bigint>, sorts array<bigint>"
     )
-    texts = signed.groupBy("node").agg(F.count("*").alias("weight"), F.first("buckets").alias("buckets"), F.first("sorts").alias("sorts"))
-    keys = texts.select("node", "weight", F.explode(F.arrays_zip("buckets", "sorts")).alias("k")).select(
-        F.col("k.buckets").alias("bucket"), F.col("node").alias("id"), F.col("k.sorts").alias("sort"), "weight"
-    )
-    keys = keys.checkpoint()
-    pairs = bucket_pairs(keys, close=follow_alike).checkpoint()
-    full = crowded(keys).checkpoint()
+    texts = stored(signed.groupBy("node").agg(F.first("buckets").alias("buckets"), F.first("sorts").alias("sorts")), "signatures")
+    keys = texts.select(F.col("node").alias("id"), F.explode(F.arrays_zip("buckets", "sorts")).alias("k"))
+    keys = shared_keys(keys.select(F.col("k.buckets").alias("bucket"), "id", F.col("k.sorts").alias("sort")))
+    keys = stored(with_weight(stored(keys, "shared-buckets")), "bucket-keys")
+    pairs = stored(bucket_pairs(keys, close=follow_alike), "text-pairs")
+    full = crowded(keys)
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(full.select(F.col("id").alias("node"))).distinct()
-    compared = own.join(ends, "node", "left_semi").dropDuplicates(["node"]).select("node", "words").checkpoint()
+    compared = stored(own.join(ends, "node", "left_semi").dropDuplicates(["node"]).select("node", "words"), "compared-texts")
     first, second = (compared.select(F.col("node").alias(c), F.col("words").alias(f"words_{c}")) for c in "ab")
 
     @F.pandas_udf("double")
