@@ -1,10 +1,10 @@
 """Fuzzy line deduplication over a whole corpus.
 
 Lines are compared in lower case with everything but letters and digits read as one
-space. Few edits leave a run of words unchanged somewhere, so lines that are similar
-share a short run that both choose as a key. Lines with a common key are ordered by the
-SimHash of their words and compared, unless a sketch of their words already rules the pair
-out. Pairs that are similar by edit distance are links, and of every connected group of
+space. Few edits leave most pairs of neighbouring words unchanged, so lines that are similar
+have one in common among the rarest pairs of each. Where many lines share a pair, they
+are ordered by the SimHash of their words. Lines that meet are compared, unless a sketch of their words already
+rules the pair out. Those that are similar by edit distance are links, and of every connected group of
 lines one occurrence stays in the corpus. All of it is built-in Spark expressions.
 """
 
@@ -16,13 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scour.llm.expressions import let
-from scour.llm.linking import bucket_pairs, crowded, linked_groups
+from scour.llm.linking import bucket_pairs, crowded, linked_groups, shared_keys
 from scour.sources.sinks import shared_scratch, stored
 
-#: Lines of up to so many words have every pair of words as a key, for edits may leave no longer run.
-SHORT_WORDS = 15
-#: A line of more words than that can be similar to lines from this length on.
-LONG_WORDS = 13
 #: Longs of 64 bits in the sketch of a line's words.
 SKETCH_LONGS = 4
 
@@ -55,38 +51,36 @@ def simhash(words: Column) -> Column:
     return let(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), fitting)
 
 
-def word_letters(plain: Column) -> Column:
-    """A string with one character for each word, so that edit distance counts words."""
-    codes = F.transform(F.split(plain, " "), lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(45056)) + 4096))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
-
-
 def most_edits(a: Column, b: Column, similarity: float) -> Column:
     """Edits that lines of ``a`` and ``b`` words may differ by."""
     return F.floor(F.greatest(a, b) * (1 - similarity) + 1e-9).cast("int")
 
 
 def alike(a: Column, b: Column, similarity: float) -> Column:
-    """1 - edits / length of the longer is ``similarity`` or more."""
-    return F.call_function("levenshtein", a, b, most_edits(F.length(a), F.length(b), similarity)) >= 0
+    """1 - edits / words of the longer is ``similarity`` or more, for two arrays of words.
+
+    Each word becomes one character by its place among the words of both lines, so that the edit
+    distance of the two strings counts words and different words never look the same."""
 
+    def near(x: Column) -> Column:
+        place = lambda w: F.hex(F.pmod(F.array_position(x["all"], w), F.lit(45056)) + 4096)
+        letters = lambda words: F.decode(F.unhex(F.array_join(F.transform(words, place), "")), "UTF-16BE")
+        return F.call_function("levenshtein", letters(x["a"]), letters(x["b"]), most_edits(F.size(x["a"]), F.size(x["b"]), similarity)) >= 0
 
-def run_keys(words: Column, similarity: float) -> Column:
-    """Hashes of short runs of words, of which lines that are ``similarity`` alike share one.
+    return let(F.struct(a.alias("a"), b.alias("b"), F.array_distinct(F.concat(a, b)).alias("all")), near)
 
-    k edits cut a line of n words into k + 1 unchanged runs, the longest of (n - k) / (k + 1)
-    words or more. From a similarity of 0.8 on that is four words in lines of 16 words and more,
-    and two in shorter ones. Of every four words, the run of three with the smaller hash is
-    a key, so equal runs of four give equal keys. Below 0.8 each single word is a key."""
-    if similarity < 0.8:
-        return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
-    n, none = F.size(words), F.array().cast("array<bigint>")
-    run = lambda i, size: F.xxhash64(*(F.get(words, i + j) for j in range(size)))
-    twos = F.transform(F.sequence(F.lit(0), n - 2), lambda i: run(i, 2))
-    threes = F.transform(F.sequence(F.lit(0), n - 3), lambda i: run(i, 3))
-    chosen = let(threes, lambda all_: F.zip_with(all_, F.slice(all_, 2, n - 3), lambda x, y: F.when(y.isNotNull(), F.least(x, y))))
-    short = F.when((n >= 2) & (n <= SHORT_WORDS), twos).otherwise(none)
-    return F.array_compact(F.array_distinct(F.concat(short, F.when(n >= LONG_WORDS, chosen).otherwise(none))))
+
+def pair_keys(words: Column, similarity: float) -> Column:
+    """Hashes of some pairs of neighbouring words, of which lines that are ``similarity`` alike share one.
+
+    An edit breaks two pairs at most, so 2k + 1 pairs of each line are enough for k edits, as many as the
+    longest line may have that is still similar. All lines choose theirs by one fixed order. Long words come first in it, as they are rare. Lines too
+    short for an edit have no key; they can only repeat exactly."""
+    n = F.size(words)
+    k = F.floor(n * (1 - similarity) / similarity + 1e-9).cast("int")
+    pair = lambda a, b: F.struct((-F.length(a) - F.length(b)).alias("order"), F.xxhash64(a, b).alias("hash"))
+    every = F.array_distinct(F.zip_with(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1), pair))
+    return F.when((k > 0) & (n > 1), F.transform(F.slice(F.sort_array(every), F.lit(1), 2 * k + 1), lambda p: p["hash"]))
 
 
 def sketch(words: Column) -> list[Column]:
@@ -109,7 +103,7 @@ def dedup_lines(
     told apart by their text; rows that repeat both count as one document. Existing
     columns named like the two new ones are replaced.
 
-    No similar pair is missed: lines of a group are linked directly or through others.
+    Where over ``window`` + 1 lines share a pair of words, each meets only its neighbours and the pair's representatives.
     """
     shared_scratch(docs.sparkSession)
     # the place of a line: which text of the id, then which line
@@ -120,28 +114,30 @@ def dedup_lines(
     lines = lines.where(F.col("plain") != "").withColumn("line", F.xxhash64("plain"))
 
     first = F.min(F.struct("doc_id", "at")).alias("first")
-    coded = lines.withColumn("coded", word_letters(F.col("plain")))
-    different = stored(coded.groupBy("line").agg(first, F.count("*").alias("weight"), F.min("coded").alias("coded")), "lines")
-
-    words = F.split("coded", "")
-    keys = different.select(F.col("line").alias("id"), F.explode(let(words, lambda own: run_keys(own, similarity))).alias("bucket"))
-    shared = keys.groupBy("bucket").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("bucket")
-    sort = F.struct(simhash(words).alias("bits"), F.length("coded").alias("n"), *sketch(words)).alias("sort")
-    signed = different.select(F.col("line").alias("id"), "weight", sort)
-    keys = stored(keys.join(shared, "bucket", "left_semi").join(signed, "id"), "line-keys")
+    different = stored(lines.groupBy("line").agg(first, F.count("*").alias("weight"), F.first("plain").alias("plain")), "lines")
+
+    words = F.split("plain", " ")
+    keys = different.select(F.col("line").alias("id"), F.explode(let(words, lambda own: pair_keys(own, similarity))).alias("bucket"))
+    keys = stored(shared_keys(keys), "shared-pairs")
+    met = keys.groupBy("id").agg(F.sum("size").alias("weight"), F.max("size").alias("most"))
+    # lines are put in order by SimHash only where not all of them are compared
+    bits = lambda own: F.when(F.col("most") > window + 1, simhash(own)).otherwise(F.lit(0).cast("bigint")).alias("bits")
+    sort = let(words, lambda own: F.struct(bits(own), F.size(own).alias("n"), *sketch(own)))
+    signed = different.select(F.col("line").alias("id"), "plain").join(met, "id").select("id", "weight", sort.alias("sort"))
+    keys = stored(keys.join(signed, "id"), "line-keys")
 
     def close(a: Column, b: Column) -> Column:
         most = most_edits(a["n"], b["n"], similarity)
         changed = reduce(Column.__add__, (F.bit_count(a[f"s{i}"].bitwiseXOR(b[f"s{i}"])) for i in range(SKETCH_LONGS)))
         return (F.abs(a["n"] - b["n"]) <= most) & (changed <= 2 * most)
 
-    a, b = (different.select(F.col("line").alias(c), F.col("coded").alias(f"coded_{c}")) for c in "ab")
+    a, b = (different.select(F.col("line").alias(c), F.split("plain", " ").alias(f"words_{c}")) for c in "ab")
 
     def linked(some: DataFrame) -> DataFrame:
-        return some.join(a, "a").join(b, "b").where(alike(F.col("coded_a"), F.col("coded_b"), similarity)).select("a", "b")
+        return some.join(a, "a").join(b, "b").where(alike(F.col("words_a"), F.col("words_b"), similarity)).select("a", "b")
 
     pairs = stored(bucket_pairs(keys, window, close=close), "line-pairs")
-    groups = linked_groups(stored(crowded(keys, window), "line-crowds"), pairs, linked, close)
+    groups = linked_groups(crowded(keys, window), pairs, linked, close)
     groups = groups.select(F.col("node").alias("line"), "label")
     repeated = different.join(groups, "line", "left").withColumn("label", F.coalesce("label", "line"))
     kept = repeated.groupBy("label").agg(F.min("first").alias("kept"), F.sum("weight").alias("_n")).where(F.col("_n") > 1)
@@ -158,7 +154,7 @@ def dedup_lines(
         {
             text: F.array_join("_stays", "\n"),
             "n_lines": F.greatest(F.size("_lines"), F.lit(0)),
-            "n_removed": F.size("_lines") - F.size("_stays"),
+            "n_removed": F.greatest(F.size("_lines") - F.size("_stays"), F.lit(0)),
         }
     )
     return out.drop("_id", "_extra", "_lines", "_stays")
