@@ -21,6 +21,8 @@ from scour.sources.sinks import shared_scratch, stored
 
 #: Longs of 64 bits in the sketch of a line's words.
 SKETCH_LONGS = 4
+#: Different words of two lines up to which each is looked up among them.
+MOST_LOOKED_UP = 1_000
 
 
 def normalised(line: Column) -> Column:
@@ -60,10 +62,12 @@ def alike(a: Column, b: Column, similarity: float) -> Column:
     """1 - edits / words of the longer is ``similarity`` or more, for two arrays of words.
 
     Each word becomes one character by its place among the words of both lines, so that the edit
-    distance of the two strings counts words and different words never look the same."""
+    distance of the two strings counts words and different words never look the same. Only among more
+    than ``MOST_LOOKED_UP`` different words are the characters taken from a hash, which rarely gives two words the same."""
 
     def near(x: Column) -> Column:
-        place = lambda w: F.hex(F.pmod(F.array_position(x["all"], w), F.lit(45056)) + 4096)
+        number = lambda w: F.when(F.size(x["all"]) <= MOST_LOOKED_UP, F.array_position(x["all"], w)).otherwise(F.xxhash64(w))
+        place = lambda w: F.hex(F.pmod(number(w), F.lit(45056)) + 4096)
         letters = lambda words: F.decode(F.unhex(F.array_join(F.transform(words, place), "")), "UTF-16BE")
         return F.call_function("levenshtein", letters(x["a"]), letters(x["b"]), most_edits(F.size(x["a"]), F.size(x["b"]), similarity)) >= 0
 
