@@ -36,7 +36,7 @@ def ngram_presence(text: str, letters: np.ndarray, longest: int, bits: int, out:
     the text has no letter."""
     c = letters[np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)]
     word = c != SPACE
-    if not word.any():
+    if not any(map(str.isalpha, text)):  # marks alone, as after an emoji, are no letters
         return False
     c = c[word | np.concatenate(([True], word[:-1]))]
     c = np.concatenate(([SPACE], c, [SPACE])).astype(np.uint64)

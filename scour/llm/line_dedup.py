@@ -83,8 +83,8 @@ def pair_keys(words: Column, similarity: float) -> Column:
     n = F.size(words)
     k = F.floor(n * (1 - similarity) / similarity + 1e-9).cast("int")
     pair = lambda a, b: F.struct((-F.length(a) - F.length(b)).alias("order"), F.xxhash64(a, b).alias("hash"))
-    every = F.array_distinct(F.zip_with(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1), pair))
-    return F.when((k > 0) & (n > 1), F.transform(F.slice(F.sort_array(every), F.lit(1), 2 * k + 1), lambda p: p["hash"]))
+    every = F.sort_array(F.zip_with(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1), pair))
+    return F.when((k > 0) & (n > 1), F.slice(F.array_distinct(F.transform(every, lambda p: p["hash"])), F.lit(1), 2 * k + 1))
 
 
 def sketch(words: Column) -> list[Column]:

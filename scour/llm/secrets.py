@@ -115,6 +115,8 @@ def find_secrets(
                 spans.append([{"kind": k, "start": a, "end": b} for a, b, k in every])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(scan, f"doc_id {kind}, spans array<struct<kind:string,start:int,end:int>>")
+    kind = docs.select(doc_id).schema[0].dataType
+    # as text, for pandas would round large ids next to a null one
+    rows = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    found = rows.mapInPandas(scan, "doc_id string, spans array<struct<kind:string,start:int,end:int>>")
+    return found.withColumn("doc_id", F.col("doc_id").cast(kind))
