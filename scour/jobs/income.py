@@ -77,11 +77,12 @@ def income_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def income_stats_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Ids present in only one of the location and statistics tables."""
-    h = _raw(spark, root).where(F.col("id").isNotNull()).select("id").distinct()
-    s = _stats(spark, root).where(F.col("id").isNotNull()).select("id").distinct()
-    return h.join(s, "id", "left_anti").select("id", F.lit("household_only").alias("side")).unionByName(
-        s.join(h, "id", "left_anti").select("id", F.lit("statistics_only").alias("side"))
-    )
+    known = lambda table, side: table.where(F.col("id").isNotNull()).select("id", F.lit(side).alias("side"))
+    both = known(_raw(spark, root), "household_only").unionByName(known(_stats(spark, root), "statistics_only"))
+    # one aggregate needs far less memory for its keys than distinct ids of each table that are then joined
+    seen = [F.max(F.col("side") == side).alias(side) for side in ("household_only", "statistics_only")]
+    found = both.groupBy("id").agg(*seen).where(F.col("household_only") != F.col("statistics_only"))
+    return found.select("id", F.when(F.col("household_only"), "household_only").otherwise("statistics_only").alias("side"))
 
 
 def income_column_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -117,3 +117,8 @@ def test_command_line_lists_jobs(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out
     assert "highest_income_states" in out and "rounds_clean" in out
+
+
+def test_orphans_are_found_without_a_join(spark, sf001):
+    text = plan_text(income.income_stats_orphans(spark, sf001))
+    assert "Join" not in text and text.count("Exchange") == 1
