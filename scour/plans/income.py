@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scour.functions.text import folded, text_equals
 from scour.operators.aggregate import agg_count, agg_rounded_mean, agg_sum, group_folded, sum_rule_counts
-from scour.operators.dedup import keep_first
+from scour.operators.dedup import keep_first, keep_first_of_few
 from scour.operators.nearest import nearest_on_sphere
 from scour.operators.repair import recode
 
@@ -96,8 +96,9 @@ def clean_income_snapshot(df: DataFrame, load_ts) -> DataFrame:
     """One scheduled load: stamp, dedup within the load, standardise names and types.
 
     ``load_ts`` is a timestamp Column or value; every row of the load shares it.
+    Few ids repeat within a load, so its rows are not shuffled.
     """
-    deduped = dedup_locations(df)
+    deduped = keep_first_of_few(df, ["id"], [F.col("row_id").asc()])
     fixed = deduped.withColumn("state_name", recode("state_name", [("georia", "Georgia")]))
     fixed = fixed.withColumns({c: F.upper(F.col(c)) for c in SNAPSHOT_UPPER_COLUMNS})
     fixed = fixed.withColumn("type", recode("type", SNAPSHOT_TYPE_FIXES))

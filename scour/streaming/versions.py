@@ -8,6 +8,7 @@ see half an update, and a load that is repeated starts from the same state as th
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +40,19 @@ def update_versions(snapshot: DataFrame, path: str, load_ts) -> None:
         raise ValueError(f"the versions already hold a later snapshot than {load_ts}")
     before = loads.where(F.col("as_of") < as_of).orderBy(F.desc("as_of")).first()
     new = snapshot.where(F.col("id").isNotNull()).select("id", F.struct(*VALUES).alias("new"))
-    if before is None:
-        old = new.limit(0).select("id", F.col("new").alias("old"), ts_literal(load_ts).alias("valid_from"))
+    if before is None:  # nothing to compare with
+        met = new.select("id", F.lit(None).cast(new.schema["new"].dataType).alias("old"), F.lit(None).cast("timestamp").alias("valid_from"), "new")
     else:
         old = spark.read.parquet(f"{path}/valid-{before.folder}").select("id", F.struct(*VALUES).alias("old"), "valid_from")
-    met = old.join(new, "id", "full_outer")
+        met = old.join(new, "id", "full_outer")
+    met = met.persist(StorageLevel.DISK_ONLY)  # both tables below are written from one join
     same = F.col("valid_from").isNotNull() & F.col("new").isNotNull() & F.col("old").eqNullSafe(F.col("new"))
     ended = met.where(F.col("valid_from").isNotNull() & ~same).select("id", "old.*", "valid_from", ts_literal(load_ts).alias("valid_to"))
-    ended.write.mode("overwrite").parquet(_closed(path, as_of))
+    ended.write.mode("overwrite").option("compression", "zstd").parquet(_closed(path, as_of))
     since = F.when(same, F.col("valid_from")).otherwise(ts_literal(load_ts)).alias("valid_from")
     folder = 1 - before.folder if before else 0
-    met.where(F.col("new").isNotNull()).select("id", "new.*", since).write.mode("overwrite").parquet(f"{path}/valid-{folder}")
+    met.where(F.col("new").isNotNull()).select("id", "new.*", since).write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/valid-{folder}")
+    met.unpersist()
     append_rows(spark.createDataFrame([(as_of, folder)], _LOADS).coalesce(1), f"{path}/loads")
 
 

@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from scour.plans.income import INCOME_COLUMNS
+from scour.operators.dedup import keep_first, keep_first_of_few
+from scour.plans.income import INCOME_COLUMNS, clean_income_snapshot
 from scour.streaming import versions
 from helpers import same_bag
 
@@ -54,3 +55,29 @@ def test_snapshots_come_in_order(spark, tmp_path):
     versions.update_versions(snapshot(spark, 1), path, "2026-01-02")
     with pytest.raises(ValueError, match="later snapshot"):
         versions.update_versions(snapshot(spark, 1), path, "2026-01-01")
+
+
+def test_only_rows_with_repeated_ids_are_shuffled(spark):
+    rows = spark.createDataFrame([(1, 5, "a"), (2, 5, "b"), (2, 6, "c"), (3, 7, "d"), (3, 7, "d"), (4, None, "e"), (5, None, "e")], "row_id long, id long, city string")
+    order = [rows.row_id.asc()]
+    assert same_bag(keep_first_of_few(rows, ["id"], order).collect(), keep_first(rows, ["id"], order).collect())
+    cleaned = clean_income_snapshot(snapshot(spark, 3), "2026-01-01 00:00:00")
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning(id")
+
+
+def test_versions_come_from_one_join(spark, tmp_path):
+    joined = []
+    for i, ts in enumerate(times(2)):
+        runs = spark.sparkContext.accumulator(0)
+
+        def seen(batches):
+            for batch in batches:
+                runs.add(batch.num_rows)
+                yield batch
+
+        snap = snapshot(spark, i).coalesce(1)
+        versions.update_versions(snap.mapInArrow(seen, snap.schema), str(tmp_path / "v"), ts)
+        joined.append((runs.value, snap.count()))
+    assert all(read == there for read, there in joined)
