source_tables_import: copy imported rows once instead of twice

Symptom: every imported table was written to a second staging folder before it replaced the old one, though its parsed rows were already stored apart from it.
Evidence: 0.01 GB of tables read 2,469,122 rows and took 0.08 GB of disk; 0.11 GB took over 0.73 GB of disk and was stopped before its end.
Fix: replace_contents can leave the staged copy out for rows that are stored elsewhere, and the import does so for accepted and rejected records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1638 -> 948 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 10.87 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7394 -> 5163 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 73.21 -> 65.85 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1323 -> 1333 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 10.87 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -54,7 +54,7 @@ def import_table(spark: SparkSession, name: str, csv_path: str, tables_dir: str,
         path = tables.table_path(folder, name)
         create_table(spark, path, declared)
         staged = stage_query(staged, f"imported_{name}")
-        written.append(replace_contents(staged, path, scratch_path(spark, f"{name}-staged")))
+        written.append(replace_contents(staged, path))  # ingest_csv has stored the rows, apart from the table
         spark.catalog.dropTempView(f"imported_{name}")
     return import_report(name, *written)
 

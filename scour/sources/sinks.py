@@ -72,15 +72,18 @@ def stage_query(df: DataFrame, name: str, materialize: bool = False) -> DataFram
     return staged
 
 
-def replace_contents(df: DataFrame, path: str, staging_path: str) -> DataFrame:
+def replace_contents(df: DataFrame, path: str, staging_path: str | None = None) -> DataFrame:
     """Replace every row of the table at ``path`` with ``df``, which may read ``path``.
 
     ``df`` is first written to ``staging_path``; the table is then overwritten from the
-    staged copy, so the overwrite never deletes data its own plan is still reading.
+    staged copy, so the overwrite never deletes data its own plan is still reading. Leave
+    ``staging_path`` out only for rows that are stored elsewhere already: they are copied once.
     """
-    df.write.mode("errorifexists").parquet(staging_path)
     spark = df.sparkSession
-    spark.read.parquet(staging_path).write.mode("overwrite").parquet(path)
+    if staging_path is not None:
+        df.write.mode("errorifexists").parquet(staging_path)
+        df = spark.read.parquet(staging_path)
+    df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
