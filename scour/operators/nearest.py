income_nearest_estimates: compute donors and open locations once

Symptom: the cleaned locations and their statistics were joined anew for each later step, and every round of the search shuffled all donors, even for a handful of locations.
Evidence: over 0.10 GB it wrote 706 MB of shuffle, read 19,238,212 rows and took 878 CPU seconds a GB; the plans held 11 windows and 21 sort-merge joins.
Fix: donors and locations without statistics are stored once. Up to 3,000 open points are sent to the donors; more than that are always shuffled, at any data size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 799 s, shuffle 7.93 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 1041 -> 470 MB; at 6 GB of input CPU 5043 -> 3252 s, shuffle 49.29 -> 32.72 GB, spill 0.57 -> 0.00 GB, read 14.73 -> 9.70 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1779 -> 805 MB; with hot keys, at 1 GB of input CPU 1106 -> 754 s, shuffle 7.93 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.60 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 1041 -> 470 MB.

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from scour.sources.sinks import shared_scratch
 
 EARTH_RADIUS_KM = 6371.0
+#: With the cells around them, so many points take some 10 MB. Up to that, they are sent to all tasks and the others are not shuffled.
+FEW_POINTS = 3_000
 
 
 def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -47,11 +49,13 @@ def nearest_on_sphere(points: DataFrame, others: DataFrame, growth: float = 3.0)
     # cells that hold about one point where a fiftieth of the sphere has all of them
     width = math.sqrt(4 * math.pi / 50 / max(n, 1))
     left = places
-    while n and not left.isEmpty():
+    while n and (unmet := left.count()):
         near = left.select("lat", "lon", *_cell("lat", "lon", width))
         for axis in ("_x", "_y", "_z"):
             near = near.withColumn(axis, F.explode(F.array(*(F.col(axis) + i for i in (-1, 0, 1)))))
         donors = others.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "nearest_id", *_cell("lat", "lon", width))
+        # Spark takes the cells for as small as the points, and would send too many of them
+        near = F.broadcast(near) if unmet <= FEW_POINTS else near.hint("merge")
         distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon"))
         met = near.join(donors, ["_x", "_y", "_z"]).select("lat", "lon", distance.alias("distance_km"), "nearest_id")
         met = met.select("lat", "lon", F.struct(F.round("distance_km", 9), "nearest_id", "distance_km").alias("best"))

@@ -15,6 +15,7 @@ from scour.operators.aggregate import agg_count, agg_rounded_mean, agg_sum, grou
 from scour.operators.dedup import keep_first, keep_first_of_few
 from scour.operators.nearest import nearest_on_sphere
 from scour.operators.repair import recode
+from scour.sources.sinks import stored
 
 INCOME_COLUMNS = [
     "row_id", "id", "state_code", "state_name", "state_ab", "county", "city", "place",
@@ -227,9 +228,11 @@ def weighted_income_rollup(detail: DataFrame) -> DataFrame:
 def nearest_estimates(clean: DataFrame, detail: DataFrame) -> DataFrame:
     """Mean income of each location without statistics, taken from the nearest one that has them.
 
-    Without a place, or without any donor, the estimate is NULL."""
+    Without a place, or without any donor, the estimate is NULL. Both inputs are computed once."""
     donors = detail.groupBy("row_id").agg(F.first("lat").alias("lat"), F.first("lon").alias("lon"), F.avg("mean").alias("estimated_mean"))
+    donors = stored(donors, "income-donors")
     lacking = clean.join(donors.select("row_id"), "row_id", "left_anti").select("row_id", "id", "lat", "lon")
+    lacking = stored(lacking, "income-lacking")
     ids = lambda df: df.select(F.col("row_id").alias("id"), "lat", "lon")
     near = nearest_on_sphere(ids(lacking), ids(donors)).select(F.col("id").alias("row_id"), F.col("nearest_id").alias("donor_row_id"), "distance_km")
     incomes = donors.select(F.col("row_id").alias("donor_row_id"), "estimated_mean")

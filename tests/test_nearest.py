@@ -5,7 +5,10 @@ import random
 
 import pytest
 
+from scour.operators import nearest
 from scour.operators.nearest import nearest_on_sphere
+from scour.plans.income import nearest_estimates
+from helpers import same_bag
 
 SCHEMA = "id long, lat double, lon double"
 
@@ -40,3 +43,29 @@ def test_nearest_equals_brute_force(spark, seed):
 def test_no_others(spark):
     points = spark.createDataFrame([(1, 2.0, 3.0)], SCHEMA)
     assert nearest_on_sphere(points, points.limit(0)).collect() == []
+
+
+def test_few_points_are_met_like_many(spark, monkeypatch):
+    r = random.Random(3)
+    points, others = ([(i, *p) for i, p in enumerate(cluster(r, 50, lat, lon, 20))] for lat, lon in ((40, -90), (30, -80)))
+    found = []
+    for few in (0, 10, 1000):
+        monkeypatch.setattr(nearest, "FEW_POINTS", few)
+        found.append(nearest_on_sphere(spark.createDataFrame(points, SCHEMA), spark.createDataFrame(others, SCHEMA)).collect())
+    assert len(found[0]) == 50 and same_bag(found[0], found[1]) and same_bag(found[0], found[2])
+
+
+def test_estimates_compute_their_inputs_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # row 3 has no place, row 4 no id
+    clean = spark.createDataFrame([(1, 10, 1.0, 1.0), (2, 20, 1.0, 2.0), (3, 30, None, 1.0), (4, None, 1.0, 1.0)], "row_id long, id long, lat double, lon double").coalesce(1)
+    detail = spark.createDataFrame([(1, 1.0, 1.0, 100), (1, 1.0, 1.0, 300)], "row_id long, lat double, lon double, mean long").coalesce(1)
+    found = nearest_estimates(*(df.mapInArrow(seen, df.schema) for df in (clean, detail))).collect()
+    assert {x.row_id: (x.id, x.donor_row_id, x.estimated_mean) for x in found} == {2: (20, 1, 200.0), 3: (30, None, None), 4: (None, 1, 200.0)}
+    assert read.value == 6
