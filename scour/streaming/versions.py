@@ -28,6 +28,10 @@ def _closed(path: str, as_of: int) -> str:
     return f"{path}/closed/closed_by={as_of}"
 
 
+def _replace(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
+
+
 def update_versions(snapshot: DataFrame, path: str, load_ts) -> None:
     """Bring the versions at ``path`` up to date with one cleaned snapshot, taken at ``load_ts``.
 
@@ -39,20 +43,23 @@ def update_versions(snapshot: DataFrame, path: str, load_ts) -> None:
     if not loads.where(F.col("as_of") > as_of).isEmpty():
         raise ValueError(f"the versions already hold a later snapshot than {load_ts}")
     before = loads.where(F.col("as_of") < as_of).orderBy(F.desc("as_of")).first()
-    new = snapshot.where(F.col("id").isNotNull()).select("id", F.struct(*VALUES).alias("new"))
-    if before is None:  # nothing to compare with
-        met = new.select("id", F.lit(None).cast(new.schema["new"].dataType).alias("old"), F.lit(None).cast("timestamp").alias("valid_from"), "new")
+    now, folder = ts_literal(load_ts), 1 - before.folder if before else 0
+    new = snapshot.where(F.col("id").isNotNull())
+    if before is None:  # nothing to compare with, and nothing that ended
+        valid = new.select("id", *VALUES, now.alias("valid_from"))
+        _replace(valid.withColumn("valid_to", now).where(F.lit(False)), _closed(path, as_of))
+        _replace(valid, f"{path}/valid-{folder}")
     else:
         old = spark.read.parquet(f"{path}/valid-{before.folder}").select("id", F.struct(*VALUES).alias("old"), "valid_from")
-        met = old.join(new, "id", "full_outer")
-    met = met.persist(StorageLevel.DISK_ONLY)  # both tables below are written from one join
-    same = F.col("valid_from").isNotNull() & F.col("new").isNotNull() & F.col("old").eqNullSafe(F.col("new"))
-    ended = met.where(F.col("valid_from").isNotNull() & ~same).select("id", "old.*", "valid_from", ts_literal(load_ts).alias("valid_to"))
-    ended.write.mode("overwrite").option("compression", "zstd").parquet(_closed(path, as_of))
-    since = F.when(same, F.col("valid_from")).otherwise(ts_literal(load_ts)).alias("valid_from")
-    folder = 1 - before.folder if before else 0
-    met.where(F.col("new").isNotNull()).select("id", "new.*", since).write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/valid-{folder}")
-    met.unpersist()
+        met = old.join(new.select("id", F.struct(*VALUES).alias("new")), "id", "full_outer")
+        # both tables below are written from one join, which holds old values only where they ended
+        changed = F.when(~F.col("old").eqNullSafe(F.col("new")), F.col("old"))
+        met = met.select("id", "new", "valid_from", changed.alias("ended")).persist(StorageLevel.DISK_ONLY)
+        ended = met.where(F.col("ended").isNotNull()).select("id", "ended.*", "valid_from", now.alias("valid_to"))
+        since = F.when(F.col("ended").isNull(), F.coalesce("valid_from", now)).otherwise(now)
+        _replace(ended, _closed(path, as_of))
+        _replace(met.where(F.col("new").isNotNull()).select("id", "new.*", since.alias("valid_from")), f"{path}/valid-{folder}")
+        met.unpersist()
     append_rows(spark.createDataFrame([(as_of, folder)], _LOADS).coalesce(1), f"{path}/loads")
 
 

@@ -81,3 +81,14 @@ def test_versions_come_from_one_join(spark, tmp_path):
         versions.update_versions(snap.mapInArrow(seen, snap.schema), str(tmp_path / "v"), ts)
         joined.append((runs.value, snap.count()))
     assert all(read == there for read, there in joined)
+
+
+def test_unchanged_locations_are_held_once(spark, tmp_path, monkeypatch):
+    kept, ended, frame = [], [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    for i, ts in enumerate(times(3)):
+        versions.update_versions(snapshot(spark, i // 2), str(tmp_path / "v"), ts)
+        assert len(kept) == i  # the first load is written as it is
+        ended += [df.where("ended IS NOT NULL").count() for df in kept[i - 1 : i]]
+    assert ended[0] == 0 < ended[1]
